@@ -7,11 +7,14 @@ they are.  A term is aliased when it is an exact linear combination of
 earlier non-aliased terms; aliased terms are reported and left out of the
 fit.
 
-The cross-product matrix of the terms is one distributed aggregate (one
-sum per pair of terms); the sequential aliasing check runs on that small
-matrix.  The fit itself is Spark's ``GeneralizedLinearRegression``
+The cross-product matrix of the terms is one distributed pass (partial
+matrices per batch, summed on the executors); the sequential aliasing
+check runs on that small matrix.  The fit itself is Spark's ``GeneralizedLinearRegression``
 (iteratively reweighted least squares, one distributed pass per
 iteration), whose summary gives standard errors, z values and p-values.
+As for the risk model, a vanishing ridge term keeps the Newton steps well
+posed when a term is perfectly separated (its estimate then stays large and
+finite, with a p-value near 1).
 """
 
 from __future__ import annotations
@@ -20,12 +23,15 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ALIAS_TOLERANCE = 1e-7
+SEPARATION_GUARD = 1e-10
 
 
 @dataclass
@@ -54,17 +60,28 @@ def formula_terms(rows: DataFrame, categorical_then_numeric: list[tuple[str, boo
 
 
 def cross_products(rows: DataFrame, terms: list[Term]) -> np.ndarray:
-    """X'X for the term columns (intercept included), one aggregate pass."""
+    """X'X for the term columns (intercept included) in one distributed pass.
+
+    Each Arrow batch contributes its partial X'X (a NumPy matrix product);
+    the partial matrices are summed by Spark's vector ``Summarizer`` with
+    partial aggregation, so only one k x k matrix reaches the driver.
+    """
     k = len(terms)
     cols = [F.lit(1.0) if t.expr is None else t.expr for t in terms]
-    named = rows.select(*[c.alias(f"x{i}") for i, c in enumerate(cols)])
-    sums = [F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"g{i}_{j}") for i in range(k) for j in range(i, k)]
-    row = named.agg(*sums).first()
-    g = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            g[i, j] = g[j, i] = row[f"g{i}_{j}"] or 0.0
-    return g
+    design = rows.select(*[c.cast("double").alias(f"x{i}") for i, c in enumerate(cols)])
+
+    def partial_gram(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            x = pdf.to_numpy(dtype="float64")
+            yield pd.DataFrame({"g": [(x.T @ x).ravel().tolist()]})
+
+    partials = design.mapInPandas(partial_gram, "g array<double>")
+    total = partials.select(Summarizer.sum(array_to_vector("g")).alias("s")).first()["s"]
+    if total is None:
+        return np.zeros((k, k))
+    return np.asarray(total.toArray()).reshape(k, k)
 
 
 def aliased_positions(gram: np.ndarray, tol: float = ALIAS_TOLERANCE) -> list[int]:
@@ -102,7 +119,7 @@ def fit_binomial_glm(rows: DataFrame, terms: list[Term], outcome: Column, aliase
     assembled = VectorAssembler(inputCols=[f"t{i}" for i in kept], outputCol="x").transform(data)
     glm = GeneralizedLinearRegression(
         family="binomial", link="logit", featuresCol="x", labelCol="y", fitIntercept=True,
-        maxIter=100, tol=1e-10, regParam=0.0,
+        maxIter=30, tol=1e-10, regParam=SEPARATION_GUARD,
     )
     return glm.fit(assembled), kept
 

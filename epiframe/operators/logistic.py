@@ -11,7 +11,11 @@ that aggregates a k x k system.  First-order solvers need hundreds of
 passes here, because rare text variants of a flag (a few cases, all with
 one outcome) have no finite optimum and slow them down.  Those slots'
 coefficients grow with the iterations while the fitted probabilities of all
-cases settle.
+cases settle.  A vanishing ridge term (``SEPARATION_GUARD``) keeps each
+Newton step well posed when a level is perfectly separated: without it the
+steps become erratic once such a slot's weights underflow.  It moves fitted
+probabilities by a few 1e-5 at most (on the separated cases, whose exact
+optimum is 0 or 1) and leaves the other estimates as the unpenalised fit.
 """
 
 from __future__ import annotations
@@ -37,6 +41,7 @@ from epiframe.operators.encoding import (
 
 MAX_ITER = 30
 TOLERANCE = 1e-8
+SEPARATION_GUARD = 1e-10
 PROBABILITY = "probability"
 MARGIN = "margin"
 THRESHOLD = 0.5
@@ -51,7 +56,7 @@ def logistic_estimator(weighted: bool) -> GeneralizedLinearRegression:
         predictionCol=PROBABILITY,
         linkPredictionCol=MARGIN,
         fitIntercept=True,
-        regParam=0.0,
+        regParam=SEPARATION_GUARD,
         maxIter=MAX_ITER,
         tol=TOLERANCE,
     )
