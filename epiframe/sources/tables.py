@@ -36,7 +36,7 @@ def read_model_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(MODEL_SPEC_SCHEMA).parquet(table_path(data_dir, "model_specs"))
 
 
-def read_case_extract_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_case_extract_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read landed case extract files (CSV with header, UTF-8) with the declared schema.
 
     Text is kept byte for byte: no trimming and no null-value substitution
