@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ALIAS_TOLERANCE = 1e-7
-SEPARATION_GUARD = 1e-10
+SEPARATION_GUARD = 1e-14
 
 
 @dataclass
@@ -119,7 +119,7 @@ def fit_binomial_glm(rows: DataFrame, terms: list[Term], outcome: Column, aliase
     assembled = VectorAssembler(inputCols=[f"t{i}" for i in kept], outputCol="x").transform(data)
     glm = GeneralizedLinearRegression(
         family="binomial", link="logit", featuresCol="x", labelCol="y", fitIntercept=True,
-        maxIter=30, tol=1e-10, regParam=SEPARATION_GUARD,
+        maxIter=25, tol=1e-10, regParam=SEPARATION_GUARD,
     )
     return glm.fit(assembled), kept
 
