@@ -26,9 +26,9 @@ binned AS (
     FROM grouped g JOIN stats s USING (group_name) GROUP BY ALL
 )
 SELECT s.group_name, b.bin::INTEGER AS bin,
-       s.lo + b.bin * (s.hi - s.lo) / 10 AS lower,
-       CASE WHEN b.bin = 9 THEN s.hi ELSE s.lo + (b.bin + 1) * (s.hi - s.lo) / 10 END AS upper,
+       s.lo + b.bin * ((s.hi - s.lo) / 10) AS lower,
+       CASE WHEN b.bin = 9 THEN s.hi ELSE s.lo + (b.bin + 1) * ((s.hi - s.lo) / 10) END AS upper,
        coalesce(x.n, 0)::BIGINT AS n,
-       CASE WHEN s.hi > s.lo THEN coalesce(x.n, 0) / (s.total * (s.hi - s.lo) / 10) END AS density
+       CASE WHEN s.hi > s.lo THEN coalesce(x.n, 0) / (s.total * ((s.hi - s.lo) / 10)) END AS density
 FROM stats s CROSS JOIN range(10) b(bin)
 LEFT JOIN binned x ON x.group_name = s.group_name AND x.bin = b.bin
