@@ -22,6 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -59,23 +60,26 @@ def formula_terms(rows: DataFrame, categorical_then_numeric: list[tuple[str, boo
     return terms
 
 
-def cross_products(rows: DataFrame, terms: list[Term]) -> np.ndarray:
-    """X'X for the term columns (intercept included) in one distributed pass.
+def cross_products(rows: DataFrame, terms: list[Term], weight: str | None = None) -> np.ndarray:
+    """X'X (or X'WX with the row weights in column ``weight``) for the term columns, intercept included.
 
-    Each Arrow batch contributes its partial X'X (a NumPy matrix product);
-    the partial matrices are summed by Spark's vector ``Summarizer`` with
-    partial aggregation, so only one k x k matrix reaches the driver.
+    One distributed pass: each Arrow batch contributes its partial matrix (a
+    NumPy product); the partial matrices are summed by Spark's vector
+    ``Summarizer`` with partial aggregation, so one k x k matrix reaches the
+    driver.
     """
     k = len(terms)
     cols = [F.lit(1.0) if t.expr is None else t.expr for t in terms]
-    design = rows.select(*[c.cast("double").alias(f"x{i}") for i, c in enumerate(cols)])
+    w = F.col(weight).cast("double") if weight else F.lit(1.0)
+    design = rows.select(w.alias("_w"), *[c.cast("double").alias(f"x{i}") for i, c in enumerate(cols)])
 
     def partial_gram(batches):
         import pandas as pd
 
         for pdf in batches:
-            x = pdf.to_numpy(dtype="float64")
-            yield pd.DataFrame({"g": [(x.T @ x).ravel().tolist()]})
+            wts = pdf["_w"].to_numpy(dtype="float64")
+            x = pdf.drop(columns=["_w"]).to_numpy(dtype="float64")
+            yield pd.DataFrame({"g": [(x.T @ (x * wts[:, None])).ravel().tolist()]})
 
     partials = design.mapInPandas(partial_gram, "g array<double>")
     total = partials.select(Summarizer.sum(array_to_vector("g")).alias("s")).first()["s"]
@@ -84,6 +88,17 @@ def cross_products(rows: DataFrame, terms: list[Term]) -> np.ndarray:
     return np.asarray(total.toArray()).reshape(k, k)
 
 
+def covariate_patterns(rows: DataFrame, columns: list[str], outcome: Column) -> DataFrame:
+    """Distinct (columns, outcome) patterns with their row count ``n``.
+
+    The binomial likelihood, its information matrix and the deviances are
+    the same over patterns weighted by ``n`` as over the rows, and the
+    pattern table is bounded by the distinct covariate values rather than
+    the row count.
+    """
+    return rows.groupBy(*columns, outcome.cast("double").alias("y")).agg(F.count(F.lit(1)).cast("double").alias("n"))
+
+
 def aliased_positions(gram: np.ndarray, tol: float = ALIAS_TOLERANCE) -> list[int]:
     """Positions of terms that are linear combinations of earlier kept terms.
 
@@ -112,16 +127,24 @@ def aliased_positions(gram: np.ndarray, tol: float = ALIAS_TOLERANCE) -> list[in
     return aliased
 
 
-def fit_binomial_glm(rows: DataFrame, terms: list[Term], outcome: Column, aliased: list[int]):
-    """Fit the GLM on the non-aliased terms; returns (model, kept term indices)."""
+def fit_binomial_glm(patterns: DataFrame, terms: list[Term], aliased: list[int]):
+    """Fit the GLM on the non-aliased terms over weighted patterns; returns (model, kept term indices).
+
+    ``patterns`` holds the outcome ``y`` and the row count ``n`` of each pattern.
+    """
     kept = [i for i, t in enumerate(terms) if t.expr is not None and i not in aliased]
-    data = rows.select(outcome.cast("double").alias("y"), *[terms[i].expr.alias(f"t{i}") for i in kept])
+    data = patterns.select("y", "n", *[terms[i].expr.alias(f"t{i}") for i in kept])
     assembled = VectorAssembler(inputCols=[f"t{i}" for i in kept], outputCol="x").transform(data)
+    assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
     glm = GeneralizedLinearRegression(
-        family="binomial", link="logit", featuresCol="x", labelCol="y", fitIntercept=True,
+        family="binomial", link="logit", featuresCol="x", labelCol="y", weightCol="n", fitIntercept=True,
         maxIter=25, tol=1e-10, regParam=SEPARATION_GUARD,
     )
-    return glm.fit(assembled), kept
+    try:
+        model = glm.fit(assembled)
+    finally:
+        assembled.unpersist()
+    return model, kept
 
 
 def glm_summary_rows(spark: SparkSession, model, terms: list[Term], kept: list[int], aliased: list[int]) -> DataFrame:

@@ -45,10 +45,12 @@ SEPARATION_GUARD = 1e-14
 PROBABILITY = "probability"
 MARGIN = "margin"
 THRESHOLD = 0.5
+FIT_WEIGHT = "fit_weight"
 
 
-def logistic_estimator(weighted: bool) -> GeneralizedLinearRegression:
-    glm = GeneralizedLinearRegression(
+def logistic_estimator() -> GeneralizedLinearRegression:
+    """Binomial GLM with logit link, weighted by ``fit_weight`` (pattern rows x class weight)."""
+    return GeneralizedLinearRegression(
         family="binomial",
         link="logit",
         featuresCol=FEATURES,
@@ -59,10 +61,27 @@ def logistic_estimator(weighted: bool) -> GeneralizedLinearRegression:
         regParam=SEPARATION_GUARD,
         maxIter=MAX_ITER,
         tol=TOLERANCE,
+        weightCol=FIT_WEIGHT,
     )
+
+
+def covariate_patterns(labelled: DataFrame, spec: FeatureSpec, weighted: bool) -> DataFrame:
+    """Distinct (predictors, label) patterns with their row count as ``fit_weight``.
+
+    Every predictor is a category or a whole number, so the patterns are far
+    fewer than the rows, and their number stops growing with the data.  The
+    weighted log-likelihood over patterns (weight = rows x class weight) is
+    the same function as over the rows, so the fit is unchanged while every
+    solver pass reads the pattern table instead of the rows.
+    """
+    keys = [*spec.predictors, LABEL]
+    patterns = labelled.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("_rows"))
     if weighted:
-        glm.setWeightCol(WEIGHT)
-    return glm
+        patterns = patterns.join(
+            labelled.groupBy(LABEL).agg(F.first(WEIGHT).alias(WEIGHT)), LABEL
+        )
+        return patterns.withColumn(FIT_WEIGHT, F.col("_rows") * F.col(WEIGHT))
+    return patterns.withColumn(FIT_WEIGHT, F.col("_rows"))
 
 
 def fit_risk_model(
@@ -70,9 +89,10 @@ def fit_risk_model(
 ) -> PipelineModel:
     """Fit encoding and (class-weighted) logistic model on ``rows`` (raw case columns).
 
-    Rows without a 0/1 label are ignored.  ``rows`` is persisted for the
-    duration of the fit (every stage and every solver iteration reads it)
-    and released afterwards.
+    Rows without a 0/1 label are ignored.  The encoding is fitted on the rows
+    (level frequencies, chi-square tests and ranges need them); the model is
+    fitted on the covariate patterns.  ``rows`` is persisted for the
+    duration of the fit and released afterwards.
     """
     labelled = with_label(rows, spec).where(F.col(LABEL).isNotNull())
     if weighted:
@@ -80,14 +100,15 @@ def fit_risk_model(
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         encoding = fit_encoding(labelled, spec)
-        encoded = encoding.transform(labelled).persist(StorageLevel.MEMORY_AND_DISK)
+        patterns = encoding.transform(covariate_patterns(labelled, spec, weighted))
+        patterns = patterns.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            lr_model = logistic_estimator(weighted).fit(encoded)
+            glm_model = logistic_estimator().fit(patterns)
         finally:
-            encoded.unpersist()
+            patterns.unpersist()
     finally:
         labelled.unpersist()
-    return PipelineModel(stages=[*encoding.stages, lr_model])
+    return PipelineModel(stages=[*encoding.stages, glm_model])
 
 
 def logistic_stage(model: PipelineModel) -> GeneralizedLinearRegressionModel:

@@ -8,6 +8,7 @@ that small table is windowed or joined afterwards.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,9 +50,16 @@ def class_balance_ratio(
 
 
 def age_frequencies(cohort: DataFrame, label: str = LABEL_COLUMN, age: str = "age") -> DataFrame:
-    """(group_name, age, n) for every outcome class and for group 'ALL'."""
-    per_class = cohort.groupBy(F.col(label).alias("group_name"), F.col(age).alias("age")).agg(
-        F.count(F.lit(1)).alias("n")
+    """(group_name, age, n) for every outcome class and for group 'ALL'.
+
+    At most (classes + 1) x distinct ages rows; cached, because the
+    statistics built on it read it several times and must not re-derive it
+    from the case rows each time.
+    """
+    per_class = (
+        cohort.groupBy(F.col(label).alias("group_name"), F.col(age).alias("age"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     overall = per_class.groupBy("age").agg(F.sum("n").alias("n")).select(
         F.lit(ALL_GROUP).alias("group_name"), "age", "n"

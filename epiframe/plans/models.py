@@ -74,10 +74,14 @@ def glm_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _glm_setup(spark: SparkSession, data_dir: str):
-    rows = glm_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    terms = glm.formula_terms(rows, GLM_TERMS)
-    aliased = glm.aliased_positions(glm.cross_products(rows, terms))
-    return rows, terms, aliased
+    """Covariate patterns of the complete rows (cached), formula terms and aliased positions."""
+    outcome = F.coalesce(label_column(RISK_SPEC), F.lit(0.0))
+    columns = [c for c, _ in GLM_TERMS]
+    patterns = glm.covariate_patterns(glm_rows(spark, data_dir), columns, outcome)
+    patterns = patterns.persist(StorageLevel.MEMORY_AND_DISK)
+    terms = glm.formula_terms(patterns, GLM_TERMS)
+    aliased = glm.aliased_positions(glm.cross_products(patterns, terms, "n"))
+    return patterns, terms, aliased
 
 
 def aliased_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,10 +91,9 @@ def aliased_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_glm(spark: SparkSession, data_dir: str):
-    rows, terms, aliased = _glm_setup(spark, data_dir)
-    outcome = F.coalesce(label_column(RISK_SPEC), F.lit(0.0))
-    model, kept = glm.fit_binomial_glm(rows, terms, outcome, aliased)
-    return rows, terms, aliased, model, kept
+    patterns, terms, aliased = _glm_setup(spark, data_dir)
+    model, kept = glm.fit_binomial_glm(patterns, terms, aliased)
+    return patterns, terms, aliased, model, kept
 
 
 def binomial_glm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,5 +102,6 @@ def binomial_glm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def glm_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, terms, aliased, model, kept = _fit_glm(spark, data_dir)
-    return glm.glm_fit_statistics(spark, model, rows.count(), len(kept) + 1)
+    patterns, terms, aliased, model, kept = _fit_glm(spark, data_dir)
+    n = int(patterns.agg(F.sum("n")).first()[0] or 0)
+    return glm.glm_fit_statistics(spark, model, n, len(kept) + 1)
