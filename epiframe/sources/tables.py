@@ -26,6 +26,15 @@ def read_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(API_PAGE_SCHEMA).parquet(table_path(data_dir, "api_pages"))
 
 
+def read_api_pages_json(spark: SparkSession, path: str) -> DataFrame:
+    """Feed responses landed as JSON files (one response document per file) with the nested page schema.
+
+    Fields outside the schema are ignored and missing ones read as null, so
+    a change in the feed cannot re-type a column.
+    """
+    return spark.read.schema(API_PAGE_SCHEMA).option("multiLine", "true").json(path)
+
+
 def read_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """New subjects to score."""
     return spark.read.schema(SUBJECT_SCHEMA).parquet(table_path(data_dir, "subjects"))
