@@ -1,4 +1,7 @@
-"""Operator tests on small rows built here, including odd rows (ties, one class, nulls, variants)."""
+"""Operator tests on small rows built here, including odd rows (ties, one class, nulls, variants).
+
+Every row in this module is made up for the tests.
+"""
 
 from __future__ import annotations
 
