@@ -45,8 +45,10 @@ def positive_latest(spark: SparkSession, data_dir: str, columns: list[str]) -> D
 
 
 def validate_case_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined rows: one row per (case row, failed column)."""
-    quarantine, _ = ops.validate_case_rows(read_case_records(spark, data_dir))
+    """Quarantined rows (one per case row and failed column), written to a side table beside the passing rows."""
+    from epiframe.session import run_folder
+
+    quarantine, _ = split_valid_rows(spark, data_dir, run_folder(spark, "validate_case_rows"))
     return quarantine
 
 

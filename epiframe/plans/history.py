@@ -19,9 +19,34 @@ def dedupe_case_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_current_cases_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current table from one aggregate over every case row."""
     return ops.current_cases(read_case_records(spark, data_dir))
 
 
+# Runs of the extract-by-extract merge: the first covers all but this many extract days.
+LATER_MERGES = 5
+
+
+def upsert_current_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the extracts into a persistent current table run by run, then read it.
+
+    The first run merges every extract up to a day near the end; each later
+    run merges the next extract day; the last day is then merged again, which
+    must leave the table unchanged (the re-merged copy is what is returned).
+    """
+    from epiframe.session import run_folder
+    from epiframe.sources import current
+
+    cases = read_case_records(spark, data_dir)
+    days = sorted(r[0] for r in cases.select("extract_date").distinct().collect())
+    table = f"{run_folder(spark, 'current_cases')}/current"
+    for day in days[-(LATER_MERGES + 1):]:
+        current.merge_new_extracts(spark, cases, table, day)
+    last = current.snapshots(table)[-1]
+    current.remerge_snapshot(spark, cases, table, days[-1])
+    return current.read_current(spark, table, f"remerge-{last.isoformat()}")
+
+
 def cases_as_of_date(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_AS_OF_DAY) -> DataFrame:
     return ops.cases_as_of(read_case_records(spark, data_dir), day)
 

@@ -187,3 +187,33 @@ def test_daily_load_resumes_and_is_idempotent(spark, sf0001):
     got = history.read_history(spark, table)
     want = cases.where(F.col("extract_date").isin(days))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def _rows(df):
+    return sorted(map(lambda r: tuple(tuple(x) if isinstance(x, list) else x for x in r), df.collect()), key=repr)
+
+
+def test_current_table_merge_is_order_free_and_idempotent(spark, sf0001):
+    from epiframe.sources import current
+
+    cases = read_case_records(spark, sf0001)
+    early = cases.where(F.col("extract_date") < F.lit(dt.date(2020, 9, 1)))
+    late = cases.where(F.col("extract_date") >= F.lit(dt.date(2020, 9, 1)))
+    whole = current.extract_state(cases)
+    forward = current.merge_states(current.extract_state(early), current.extract_state(late))
+    backward = current.merge_states(current.extract_state(late), current.extract_state(early))
+    again = current.merge_states(forward, current.extract_state(late))
+    assert _rows(whole) == _rows(forward) == _rows(backward) == _rows(again)
+
+
+def test_current_table_resumes_after_the_last_snapshot(spark, sf0001):
+    from epiframe.operators.versions import current_cases
+    from epiframe.sources import current
+
+    cases = read_case_records(spark, sf0001)
+    days = sorted(r[0] for r in cases.select("extract_date").distinct().collect())
+    table = tempfile.mkdtemp(prefix="current-") + "/t"
+    assert current.merge_new_extracts(spark, cases, table, days[-3]) == days[-3]
+    assert current.merge_new_extracts(spark, cases, table, days[-3]) is None
+    assert current.merge_new_extracts(spark, cases, table, days[-1]) == days[-1]
+    assert _rows(current.read_current(spark, table)) == _rows(current_cases(cases))
