@@ -42,7 +42,7 @@ def upsert_current_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{run_folder(spark, 'current_cases')}/current"
     for day in days[-(LATER_MERGES + 1):]:
         current.merge_new_extracts(spark, cases, table, day)
-    last = current.snapshots(table)[-1]
+    last = current.snapshots(spark, table)[-1]
     current.remerge_snapshot(spark, cases, table, days[-1])
     return current.read_current(spark, table, f"remerge-{last.isoformat()}")
 

@@ -16,7 +16,6 @@ snapshot, so the next run resumes at the first unmerged extract.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,14 +56,21 @@ def merge_states(current: DataFrame, incoming: DataFrame) -> DataFrame:
     ).select("case_id", "_v.*", "first_extract", "last_extract", "version_times")
 
 
-def snapshots(table_path: str) -> list[dt.date]:
-    """Committed snapshots (those with a success marker), oldest first."""
-    local = table_path.replace("file:", "")
-    if not os.path.isdir(local):
+def snapshots(spark: SparkSession, table_path: str) -> list[dt.date]:
+    """Committed snapshots (those with a success marker), oldest first.
+
+    Listed through Hadoop's FileSystem API, so the table can live on any
+    storage the cluster mounts.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
         return []
     days = []
-    for name in os.listdir(local):
-        if name.startswith(SNAPSHOT_PREFIX) and os.path.exists(os.path.join(local, name, "_SUCCESS")):
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith(SNAPSHOT_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             days.append(dt.date.fromisoformat(name[len(SNAPSHOT_PREFIX):]))
     return sorted(days)
 
@@ -75,7 +81,7 @@ def merge_new_extracts(spark: SparkSession, cases: DataFrame, table_path: str, t
     ``cases`` are the landed case rows (all extracts); only the unmerged
     days are read (the extract-date filter is pushed into the scan).
     """
-    done = snapshots(table_path)
+    done = snapshots(spark, table_path)
     last = done[-1] if done else None
     if last is not None and last >= through:
         return None
@@ -92,7 +98,7 @@ def merge_new_extracts(spark: SparkSession, cases: DataFrame, table_path: str, t
 
 def remerge_snapshot(spark: SparkSession, cases: DataFrame, table_path: str, day: dt.date) -> None:
     """Merge extract ``day`` again into the latest snapshot (idempotent: the result is unchanged)."""
-    last = snapshots(table_path)[-1]
+    last = snapshots(spark, table_path)[-1]
     previous = spark.read.parquet(f"{table_path}/{SNAPSHOT_PREFIX}{last.isoformat()}")
     merged = merge_states(previous, extract_state(cases.where(F.col("extract_date") == F.lit(day))))
     merged.write.mode("overwrite").parquet(f"{table_path}/remerge-{last.isoformat()}")
@@ -101,7 +107,7 @@ def remerge_snapshot(spark: SparkSession, cases: DataFrame, table_path: str, day
 def read_current(spark: SparkSession, table_path: str, snapshot: str | None = None) -> DataFrame:
     """The current table of the latest snapshot (or of folder ``snapshot``), one row per case."""
     if snapshot is None:
-        snapshot = f"{SNAPSHOT_PREFIX}{snapshots(table_path)[-1].isoformat()}"
+        snapshot = f"{SNAPSHOT_PREFIX}{snapshots(spark, table_path)[-1].isoformat()}"
     state = spark.read.parquet(f"{table_path}/{snapshot}")
     return state.select(
         "case_id", "updated_at", *PAYLOAD, "first_extract", "last_extract",
