@@ -56,7 +56,8 @@ def split_valid_rows(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[
     """Write quarantined rows to ``out_dir/quarantine`` and passing rows to ``out_dir/valid``."""
     quarantine, passed = ops.validate_case_rows(read_case_records(spark, data_dir))
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    passed.write.mode("overwrite").partitionBy("extract_date").parquet(f"{out_dir}/valid")
+    # One task per extract day, so each day's partition is written as one file, not one per task.
+    passed.repartition("extract_date").write.mode("overwrite").partitionBy("extract_date").parquet(f"{out_dir}/valid")
     return spark.read.parquet(f"{out_dir}/quarantine"), spark.read.parquet(f"{out_dir}/valid")
 
 

@@ -24,7 +24,7 @@ def upsert_current_cases_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Runs of the extract-by-extract merge: the first covers all but this many extract days.
-LATER_MERGES = 5
+LATER_MERGES = 2
 
 
 def upsert_current_cases(spark: SparkSession, data_dir: str) -> DataFrame:
