@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from epiframe.llm.common import attach, stored, words_of
 
 #: Counters of the word-frequency table; its size is the same for any corpus.
-COUNTERS = 1 << 18
+COUNTERS = 1 << 20
 BITMAPS = ("b0", "b1")
 
 
@@ -33,14 +33,18 @@ def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def _word_counts(lines: DataFrame) -> Column:
-    """An array of ``COUNTERS`` word counts; a word reads the counter its hash names, so its count is never too low."""
-    counter = F.pmod("word", F.lit(COUNTERS)).cast("int").alias("counter")
-    counts = lines.select(F.explode("words").alias("word")).select(counter).groupBy("counter").agg(F.count("*").alias("n"))
-    every = lines.sparkSession.range(COUNTERS).select(F.col("id").cast("int").alias("counter"), F.lit(0).cast("long").alias("n"))
-    table = counts.union(every).groupBy("counter").agg(F.least(F.sum("n"), F.lit(2**31 - 1)).cast("int").alias("n"))
-    ordered = F.sort_array(F.collect_list(F.struct("counter", "n")))
-    return stored(table.agg(F.transform(ordered, lambda x: x["n"]).alias("counts")), "word-counts").scalar()
+def _rarity(lines: DataFrame) -> Column:
+    """One byte for each of ``COUNTERS`` word counts, eight steps to a doubling.
+
+    A word reads the byte its hash names, so its count is never taken for lower
+    than it is; 0 means that at most one line has the word.
+    """
+    counter = F.pmod("word", F.lit(COUNTERS)).alias("id")
+    counts = lines.select(F.explode("words").alias("word")).select(counter).groupBy("id").agg(F.count("*").alias("n"))
+    step = F.least(F.lit(255), F.floor(8 * F.log2(F.coalesce("n", F.lit(1)))).cast("int"))
+    steps = lines.sparkSession.range(COUNTERS).join(counts, "id", "left").select("id", F.lpad(F.hex(step), 2, "0").alias("hex"))
+    ordered = F.sort_array(F.collect_list(F.struct("id", "hex")))
+    return F.lit(bytes(steps.select(F.unhex(F.array_join(F.transform(ordered, lambda x: x["hex"]), "")).alias("b")).first()["b"]))
 
 
 def _bitmap(words: Column, part: int) -> Column:
@@ -89,20 +93,17 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5)
     left alone.  Words are compared by 64-bit hash.
     """
     lines = _lines(docs, min_words)
-    counts = _word_counts(lines)
+    rarity = _rarity(lines)
     order = F.struct("doc_id", "line_no")
     n = F.size("words")
     prefix = n - F.ceil(n * F.lit(similarity) - F.lit(1e-9)).cast("int") + 1
-    ranked = lines.withColumn("_counts", counts).withColumn(
-        "_ranked",
-        F.sort_array(
-            F.transform("words", lambda w: F.struct(F.get("_counts", F.pmod(w, F.lit(COUNTERS)).cast("int")).alias("n"), w.alias("w")))
-        ),
+    step = lambda w: F.substring(rarity, F.pmod(w, F.lit(COUNTERS)).cast("int") + 1, F.lit(1))
+    ranked = lines.withColumn(
+        "_ranked", F.sort_array(F.transform("words", lambda w: F.struct(step(w).alias("n"), w.alias("w"))))
     )
-    # A counter of one means that no other line has the word.
     rare = F.filter(
         F.transform(F.slice("_ranked", 1, prefix), lambda x, i: F.struct(x["w"].alias("word"), i.alias("at"), x["n"].alias("n"))),
-        lambda x: x["n"] > 1,
+        lambda x: x["n"] != F.lit(b"\0"),
     )
     keyed = ranked.select(
         "doc_id",

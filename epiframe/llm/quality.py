@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from epiframe.llm.common import WORD_GAP, words_of
 
 #: A mark that ends a sentence, with closing quotes or brackets, before white space or the end of the line.
-SENTENCE_END = r"""(?:^|[^!?.…])(?:[.!?。！？…]|\.{3})["'”’»)\]]*(?:\s|$)"""
+SENTENCE_END = r"""[.!?。！？…]["'”’»)\]]*(?:\s|$)"""
 #: Words that carry doubled exclamation marks or runs of symbols.
 NOISY_WORD = r"[!?]{2,}(?=\s|$)|[#*$%&@~^=+]{2,}(?=\s|$)"
 #: Separators between the entries of a menu or breadcrumb.
@@ -27,16 +27,18 @@ BOILERPLATE = (
     r"|licensed under the|^\s*(?:©|\(c\)|copyright\b)"
 )
 SYMBOLS = "#*$%&|<>"
+#: Characters of a line to each separator or noisy word from which on it fails; length of a boilerplate line.
+PER_SEPARATOR, PER_NOISY_WORD, BOILERPLATE_LENGTH = 30, 25, 250
 
 
 def _failed_rule(line: Column) -> Column:
     """Name of the first rule a line fails; null for a good or blank line."""
-    words = F.size(F.split(F.trim(line), r"\s+"))
+    size = F.length(line)
     return (
         F.when(~line.rlike(r"[^\x20\x09-\x0D]"), F.lit(None))
-        .when(F.regexp_count(line, F.lit(SEPARATOR)) * 5 > words, "navigation")
-        .when(~line.rlike(SENTENCE_END) | (F.regexp_count(line, F.lit(NOISY_WORD)) * 4 > words), "punctuation")
-        .when((words <= 40) & line.rlike(BOILERPLATE), "boilerplate")
+        .when(F.regexp_count(line, F.lit(SEPARATOR)) * PER_SEPARATOR > size, "navigation")
+        .when(~line.rlike(SENTENCE_END) | (F.regexp_count(line, F.lit(NOISY_WORD)) * PER_NOISY_WORD > size), "punctuation")
+        .when((size <= BOILERPLATE_LENGTH) & line.rlike(BOILERPLATE), "boilerplate")
     )
 
 
@@ -56,17 +58,9 @@ def word_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     keep = [F.col(f"`{c}`") for c in docs.columns]
     step = docs.select(*keep, words_of(F.col(text)).alias("_words"), lines.alias("_lines"))
     last = F.size("_words") - 3
-    windows = F.when(
-        last >= 0,
-        F.sort_array(
-            F.transform(
-                F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
-                lambda i: F.struct(
-                    F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2)).alias("h"),
-                    i.alias("at"),
-                ),
-            )
-        ),
+    windows = F.transform(
+        F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
+        lambda i: F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2)),
     )
     step = step.select(
         *keep,
@@ -74,8 +68,13 @@ def word_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
         F.length(F.regexp_replace(body, WORD_GAP, "")).cast("long").alias("word_chars"),
         (F.length(body) - F.length(F.translate(body, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        windows.alias("_windows"),
+        F.when(last > 0, windows).alias("_hashes"),
     )
+    # Only texts that repeat a window need their windows in order.
+    placed = F.sort_array(F.transform("_hashes", lambda h, i: F.struct(h.alias("h"), i.alias("at"))))
+    step = step.withColumn(
+        "_windows", F.when(F.size(F.array_distinct("_hashes")) < F.size("_hashes"), placed)
+    ).drop("_hashes")
     repeated = F.filter(
         "_windows",
         lambda x, i: (x["h"] == F.get("_windows", i - 1)["h"]) | (x["h"] == F.get("_windows", i + 1)["h"]),
