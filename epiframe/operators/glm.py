@@ -31,6 +31,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from epiframe.operators.logistic import check_fit, deviances
+
 ALIAS_TOLERANCE = 1e-7
 SEPARATION_GUARD = 1e-14
 
@@ -49,7 +51,7 @@ def formula_terms(rows: DataFrame, categorical_then_numeric: list[tuple[str, boo
     """
     cats = [c for c, is_cat in categorical_then_numeric if is_cat]
     levels_row = rows.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in cats]).first() if cats else None
-    terms = [Term("(Intercept)", None)]
+    terms = [Term("intercept", None)]
     for c, is_cat in categorical_then_numeric:
         if not is_cat:
             terms.append(Term(c, F.col(c).cast("double")))
@@ -89,14 +91,13 @@ def cross_products(rows: DataFrame, terms: list[Term], weight: str | None = None
 
 
 def covariate_patterns(rows: DataFrame, columns: list[str], outcome: Column) -> DataFrame:
-    """Distinct (columns, outcome) patterns with their row count ``n``.
+    """Distinct patterns of ``columns`` with the share ``y`` of outcome 1 and the row count ``n``.
 
-    The binomial likelihood, its information matrix and the deviances are
-    the same over patterns weighted by ``n`` as over the rows, and the
-    pattern table is bounded by the distinct covariate values rather than
-    the row count.
+    The estimates and their information matrix are the same over patterns
+    weighted by ``n`` as over the rows, and the pattern table is bounded by the
+    distinct covariate values rather than the row count.
     """
-    return rows.groupBy(*columns, outcome.cast("double").alias("y")).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    return rows.groupBy(*columns).agg(F.avg(outcome.cast("double")).alias("y"), F.count(F.lit(1)).cast("double").alias("n"))
 
 
 def aliased_positions(gram: np.ndarray, tol: float = ALIAS_TOLERANCE) -> list[int]:
@@ -128,9 +129,9 @@ def aliased_positions(gram: np.ndarray, tol: float = ALIAS_TOLERANCE) -> list[in
 
 
 def fit_binomial_glm(patterns: DataFrame, terms: list[Term], aliased: list[int]):
-    """Fit the GLM on the non-aliased terms over weighted patterns; returns (model, kept term indices).
+    """Fit the GLM on the non-aliased terms over weighted patterns; returns (model, kept term indices, (residual, null) deviance).
 
-    ``patterns`` holds the outcome ``y`` and the row count ``n`` of each pattern.
+    ``patterns`` holds the share ``y`` of outcome 1 and the row count ``n`` of each pattern.
     """
     kept = [i for i, t in enumerate(terms) if t.expr is not None and i not in aliased]
     data = patterns.select("y", "n", *[terms[i].expr.alias(f"t{i}") for i in kept])
@@ -142,9 +143,11 @@ def fit_binomial_glm(patterns: DataFrame, terms: list[Term], aliased: list[int])
     )
     try:
         model = glm.fit(assembled)
+        deviance = deviances(model.transform(assembled), "y", "prediction", "n")
     finally:
         assembled.unpersist()
-    return model, kept
+    check_fit(*deviance)
+    return model, kept, deviance
 
 
 def glm_summary_rows(spark: SparkSession, model, terms: list[Term], kept: list[int], aliased: list[int]) -> DataFrame:
@@ -175,11 +178,10 @@ def glm_summary_rows(spark: SparkSession, model, terms: list[Term], kept: list[i
     return spark.createDataFrame(rows, schema)
 
 
-def glm_fit_statistics(spark: SparkSession, model, n: int, k: int) -> DataFrame:
+def glm_fit_statistics(spark: SparkSession, deviance: tuple[float, float], n: int, k: int) -> DataFrame:
     """(n, null_deviance, residual_deviance, df_null, df_residual, aic) with k non-aliased terms."""
-    s = model.summary
-    dev = float(s.deviance)
-    row = [(int(n), float(s.nullDeviance), dev, int(n - 1), int(n - k), dev + 2 * k)]
+    dev, null = deviance
+    row = [(int(n), null, dev, int(n - 1), int(n - k), dev + 2 * k)]
     schema = T.StructType(
         [
             T.StructField("n", T.LongType(), False),

@@ -20,10 +20,12 @@ the fit is the same for any iteration cap from 20 to 50.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,22 +68,45 @@ def logistic_estimator() -> GeneralizedLinearRegression:
 
 
 def covariate_patterns(labelled: DataFrame, spec: FeatureSpec, weighted: bool) -> DataFrame:
-    """Distinct (predictors, label) patterns with their row count as ``fit_weight``.
+    """Distinct predictor patterns with the weighted share of class 1 as label and their weight as ``fit_weight``.
 
     Every predictor is a category or a whole number, so the patterns are far
     fewer than the rows, and their number stops growing with the data.  The
-    weighted log-likelihood over patterns (weight = rows x class weight) is
-    the same function as over the rows, so the fit is unchanged while every
-    solver pass reads the pattern table instead of the rows.
+    binomial log-likelihood of shares and weights equals that of the rows up to
+    a constant.  The solver starts from each pattern's own share, so a pattern
+    must hold all its rows: split by outcome, shares would be 0 and 1 and large
+    weights would start the iteration beyond recovery.
     """
-    keys = [*spec.predictors, LABEL]
-    patterns = labelled.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("_rows"))
-    if weighted:
-        patterns = patterns.join(
-            labelled.groupBy(LABEL).agg(F.first(WEIGHT).alias(WEIGHT)), LABEL
-        )
-        return patterns.withColumn(FIT_WEIGHT, F.col("_rows") * F.col(WEIGHT))
-    return patterns.withColumn(FIT_WEIGHT, F.col("_rows"))
+    weight = F.col(WEIGHT) if weighted else F.lit(1.0)
+    return (
+        labelled.groupBy(*spec.predictors)
+        .agg(F.sum(weight).alias(FIT_WEIGHT), F.sum(weight * F.col(LABEL)).alias("_positive"))
+        .withColumn(LABEL, F.col("_positive") / F.col(FIT_WEIGHT))
+        .drop("_positive")
+    )
+
+
+def deviances(fitted: DataFrame, share: str, probability: str, weight: str) -> tuple[float, float]:
+    """Residual and null deviance of the 0/1 outcomes behind grouped shares."""
+
+    def log_likelihood(p: Column) -> Column:
+        ones, zeros = F.col(weight) * F.col(share), F.col(weight) * (1 - F.col(share))
+        return F.when(ones > 0, ones * F.log(p)).otherwise(0.0) + F.when(zeros > 0, zeros * F.log(1 - p)).otherwise(0.0)
+
+    row = fitted.agg(
+        F.sum(log_likelihood(F.col(probability))).alias("fit"),
+        F.sum(F.col(weight) * F.col(share)).alias("ones"),
+        F.sum(weight).alias("all"),
+    ).first()
+    ones, total = row["ones"] or 0.0, row["all"] or 0.0
+    null = sum(n * math.log(n / total) for n in (ones, total - ones) if n > 0)
+    return -2 * (row["fit"] or 0.0), -2 * null
+
+
+def check_fit(residual: float, null: float) -> None:
+    """A fitted model is never worse than the constant one; if it is, the iteration has diverged."""
+    if not residual <= null * (1 + 1e-6) + 1e-6:
+        raise RuntimeError(f"the fit has diverged: residual deviance {residual:.6g}, null deviance {null:.6g}")
 
 
 def fit_risk_model(
@@ -104,6 +129,7 @@ def fit_risk_model(
         patterns = patterns.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             glm_model = logistic_estimator().fit(patterns)
+            check_fit(*deviances(glm_model.transform(patterns), LABEL, PROBABILITY, FIT_WEIGHT))
         finally:
             patterns.unpersist()
     finally:

@@ -9,7 +9,7 @@ that small table is windowed or joined afterwards.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiframe.schema import (
@@ -318,6 +318,53 @@ def age_band_outcomes(cohort_with_deaths: DataFrame, label: str = LABEL_COLUMN,
     )
 
 
+def _outcome_counts(label: str, outcome: str) -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col(label) == outcome).alias("hospitalised"),
+        F.count_if(F.col("death_date").isNotNull()).alias("deaths"),
+    ]
+
+
+def outcome_rates_by_band_and(
+    cohort_with_deaths: DataFrame, group: str, label: str = LABEL_COLUMN, outcome: str = HOSPITALISED
+) -> DataFrame:
+    """Hospitalisation and death rate per ten-year age band and value of ``group``."""
+    band = (F.floor(F.col("age") / 10) * 10).cast("int").alias("band_start")
+    return cohort_with_deaths.groupBy(band, group).agg(*_outcome_counts(label, outcome)).select(
+        "band_start",
+        group,
+        "n",
+        F.col("hospitalised").alias("n_hospitalised"),
+        (F.col("hospitalised") / F.col("n")).alias("hosp_rate"),
+        F.col("deaths").alias("n_deaths"),
+        (F.col("deaths") / F.col("n")).alias("death_rate"),
+    )
+
+
+def age_adjusted_outcomes(
+    cohort_with_deaths: DataFrame, group: str, label: str = LABEL_COLUMN, outcome: str = HOSPITALISED
+) -> DataFrame:
+    """Outcomes per value of ``group`` beside those expected if every age band had the whole cohort's rates.
+
+    The cohort is aggregated once to groups and bands; the bands' rates come
+    from that small table.
+    """
+    band = F.floor(F.col("age") / 10).alias("_band")
+    cells = cohort_with_deaths.groupBy(group, band).agg(*_outcome_counts(label, outcome))
+    whole = Window.partitionBy("_band")
+    expected = {
+        f"expected_{c}": F.col("n") * F.sum(c).over(whole) / F.sum("n").over(whole) for c in ("hospitalised", "deaths")
+    }
+    sums = ["n", "hospitalised", "deaths", *expected]
+    totals = cells.withColumns(expected).groupBy(group).agg(*[F.sum(c).alias(c) for c in sums])
+    return totals.select(
+        group, "n",
+        "hospitalised", "expected_hospitalised", F.try_divide("hospitalised", "expected_hospitalised").alias("hosp_ratio"),
+        "deaths", "expected_deaths", F.try_divide("deaths", "expected_deaths").alias("death_ratio"),
+    )
+
+
 def count_by(df: DataFrame, column: str) -> DataFrame:
     """Rows per value of ``column`` (exact text)."""
     return df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))

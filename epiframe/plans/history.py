@@ -32,7 +32,7 @@ def upsert_current_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first run merges every extract up to a day near the end; each later
     run merges the next extract day; the last day is then merged again, which
-    must leave the table unchanged (the re-merged copy is what is returned).
+    must leave the table unchanged.
     """
     from epiframe.session import run_folder
     from epiframe.sources import current
@@ -42,9 +42,9 @@ def upsert_current_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{run_folder(spark, 'current_cases')}/current"
     for day in days[-(LATER_MERGES + 1):]:
         current.merge_new_extracts(spark, cases, table, day)
-    last = current.snapshots(spark, table)[-1]
-    current.remerge_snapshot(spark, cases, table, days[-1])
-    return current.read_current(spark, table, f"remerge-{last.isoformat()}")
+    if days:
+        current.remerge_extract(spark, cases, table, days[-1])
+    return current.read_current(spark, table)
 
 
 def cases_as_of_date(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_AS_OF_DAY) -> DataFrame:

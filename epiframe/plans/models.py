@@ -12,6 +12,7 @@ from epiframe.operators import glm
 from epiframe.operators import logistic as lr
 from epiframe.operators.cohort import complete_cases
 from epiframe.operators.encoding import FeatureSpec, label_column
+from epiframe.operators.profile import class_balance_ratio
 from epiframe.operators.versions import latest_versions
 from epiframe.plans.cohort import load_cohort
 from epiframe.schema import CONDITION_FLAGS, REQUIRED_FOR_COHORT
@@ -57,6 +58,20 @@ def score_new_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     return lr.score_subjects(model, read_subjects(spark, data_dir), RISK_SPEC)
 
 
+def calibrated_subject_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of new subjects with the shift removed that class weights put into the intercept.
+
+    Weights r and 1 - r for the two classes raise the log-odds by ln(r / (1 - r)).
+    """
+    model, cohort = fit_cohort_model(spark, data_dir)
+    r = class_balance_ratio(cohort).first()["ratio"]
+    p = F.col("probability")
+    risk = p * (1 - r) / (p * (1 - r) + (1 - p) * r)
+    return lr.score_subjects(model, read_subjects(spark, data_dir), RISK_SPEC).select(
+        "subject_id", "status", risk.alias("risk")
+    )
+
+
 def persist_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the cohort with the fitted model and with a saved-and-reloaded copy of it."""
     model, cohort = fit_cohort_model(spark, data_dir)
@@ -92,16 +107,16 @@ def aliased_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_glm(spark: SparkSession, data_dir: str):
     patterns, terms, aliased = _glm_setup(spark, data_dir)
-    model, kept = glm.fit_binomial_glm(patterns, terms, aliased)
-    return patterns, terms, aliased, model, kept
+    model, kept, deviance = glm.fit_binomial_glm(patterns, terms, aliased)
+    return patterns, terms, aliased, model, kept, deviance
 
 
 def binomial_glm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, terms, aliased, model, kept = _fit_glm(spark, data_dir)
+    _, terms, aliased, model, kept, _ = _fit_glm(spark, data_dir)
     return glm.glm_summary_rows(spark, model, terms, kept, aliased)
 
 
 def glm_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    patterns, terms, aliased, model, kept = _fit_glm(spark, data_dir)
+    patterns, _, _, _, kept, deviance = _fit_glm(spark, data_dir)
     n = int(patterns.agg(F.sum("n")).first()[0] or 0)
-    return glm.glm_fit_statistics(spark, model, n, len(kept) + 1)
+    return glm.glm_fit_statistics(spark, deviance, n, len(kept) + 1)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epiframe.operators import profile as ops
 from epiframe.plans.cohort import load_cohort, positive_latest
@@ -63,6 +62,14 @@ def age_band_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.age_band_outcomes(load_cohort(spark, data_dir, ["death_date"]))
 
 
+def outcome_rate_by_age_band_and_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.outcome_rates_by_band_and(load_cohort(spark, data_dir, ["death_date"]), "sex")
+
+
+def age_adjusted_state_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.age_adjusted_outcomes(load_cohort(spark, data_dir, ["death_date", "state"]), "state")
+
+
 def rows_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.count_by(positive_latest(spark, data_dir, ["state"]), "state")
 
@@ -70,5 +77,3 @@ def rows_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_cases_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_distinct_by(read_case_records(spark, data_dir), "state", "case_id")
 
-
-__all__ = ["F"]

@@ -7,10 +7,10 @@ set of version timestamps takes the union.  So merging an extract twice
 changes nothing, an older version delivered late never replaces a newer one,
 and merging several extracts at once equals merging them one by one.
 
-A run merges the extracts landed since the last snapshot into the previous
-snapshot and writes a new snapshot named by the last extract day it covers
-(committed with Spark's job commit).  A stopped run leaves no new
-snapshot, so the next run resumes at the first unmerged extract.
+A run merges the extract days that no snapshot holds yet into the previous
+snapshot and writes a new one with the list of days it holds (committed with
+Spark's job commit).  A stopped run leaves no new snapshot, so the next run
+starts from the same days.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from epiframe.schema import VERSION_COLUMNS
 
 PAYLOAD = [c for c in VERSION_COLUMNS if c not in ("case_id", "updated_at")]
-SNAPSHOT_PREFIX = "through="
+SNAPSHOT_PREFIX = "snapshot="
+DAYS_PREFIX = "days="
 
 
 def _newest_first(updated: str, extract: str):
@@ -56,8 +57,8 @@ def merge_states(current: DataFrame, incoming: DataFrame) -> DataFrame:
     ).select("case_id", "_v.*", "first_extract", "last_extract", "version_times")
 
 
-def snapshots(spark: SparkSession, table_path: str) -> list[dt.date]:
-    """Committed snapshots (those with a success marker), oldest first.
+def snapshots(spark: SparkSession, table_path: str) -> list[int]:
+    """Numbers of the committed snapshots (those with a success marker), oldest first.
 
     Listed through Hadoop's FileSystem API, so the table can live on any
     storage the cluster mounts.
@@ -67,48 +68,61 @@ def snapshots(spark: SparkSession, table_path: str) -> list[dt.date]:
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return []
-    days = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(SNAPSHOT_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            days.append(dt.date.fromisoformat(name[len(SNAPSHOT_PREFIX):]))
-    return sorted(days)
+    names = [(status.getPath(), status.getPath().getName()) for status in fs.listStatus(root)]
+    return sorted(
+        int(name[len(SNAPSHOT_PREFIX):])
+        for path, name in names
+        if name.startswith(SNAPSHOT_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
+    )
+
+
+def merged_days(spark: SparkSession, table_path: str) -> list[dt.date]:
+    """Extract days that the latest snapshot holds."""
+    done = snapshots(spark, table_path)
+    if not done:
+        return []
+    return sorted(r[0] for r in spark.read.parquet(f"{table_path}/{DAYS_PREFIX}{done[-1]}").collect())
 
 
 def merge_new_extracts(spark: SparkSession, cases: DataFrame, table_path: str, through: dt.date) -> dt.date | None:
-    """Merge every extract after the last snapshot and up to ``through``; returns the new snapshot day.
+    """Merge every extract day up to ``through`` that no snapshot holds yet, however late it landed.
 
-    ``cases`` are the landed case rows (all extracts); only the unmerged
-    days are read (the extract-date filter is pushed into the scan).
+    Returns ``through``, or None if there was nothing to merge.  ``cases`` are
+    the landed case rows (all extracts); only the unmerged days are read (the
+    extract-date filter is pushed into the scan).  The list of merged days is
+    written before the snapshot that it belongs to, so a stopped run leaves
+    the table as it was.
     """
-    done = snapshots(spark, table_path)
-    last = done[-1] if done else None
-    if last is not None and last >= through:
+    before = merged_days(spark, table_path)
+    landed = [r[0] for r in cases.where(F.col("extract_date") <= F.lit(through)).select("extract_date").distinct().collect()]
+    new = sorted(set(landed) - set(before))
+    if not new:
         return None
-    new_rows = cases.where(F.col("extract_date") <= F.lit(through))
-    if last is not None:
-        new_rows = new_rows.where(F.col("extract_date") > F.lit(last))
-    incoming = extract_state(new_rows)
-    if last is not None:
-        previous = spark.read.parquet(f"{table_path}/{SNAPSHOT_PREFIX}{last.isoformat()}")
-        incoming = merge_states(previous, incoming)
-    incoming.write.mode("overwrite").parquet(f"{table_path}/{SNAPSHOT_PREFIX}{through.isoformat()}")
+    _write_snapshot(spark, cases, table_path, new, sorted({*before, *new}))
     return through
 
 
-def remerge_snapshot(spark: SparkSession, cases: DataFrame, table_path: str, day: dt.date) -> None:
-    """Merge extract ``day`` again into the latest snapshot (idempotent: the result is unchanged)."""
-    last = snapshots(spark, table_path)[-1]
-    previous = spark.read.parquet(f"{table_path}/{SNAPSHOT_PREFIX}{last.isoformat()}")
-    merged = merge_states(previous, extract_state(cases.where(F.col("extract_date") == F.lit(day))))
-    merged.write.mode("overwrite").parquet(f"{table_path}/remerge-{last.isoformat()}")
+def remerge_extract(spark: SparkSession, cases: DataFrame, table_path: str, day: dt.date) -> None:
+    """Merge extract ``day`` again, as after a correction or a repeated run: the same rows change nothing."""
+    _write_snapshot(spark, cases, table_path, [day], sorted({*merged_days(spark, table_path), day}))
 
 
-def read_current(spark: SparkSession, table_path: str, snapshot: str | None = None) -> DataFrame:
-    """The current table of the latest snapshot (or of folder ``snapshot``), one row per case."""
-    if snapshot is None:
-        snapshot = f"{SNAPSHOT_PREFIX}{snapshots(spark, table_path)[-1].isoformat()}"
-    state = spark.read.parquet(f"{table_path}/{snapshot}")
+def _write_snapshot(
+    spark: SparkSession, cases: DataFrame, table_path: str, new: list[dt.date], held: list[dt.date]
+) -> None:
+    done = snapshots(spark, table_path)
+    state = extract_state(cases.where(F.col("extract_date").isin(new)))
+    if done:
+        state = merge_states(spark.read.parquet(f"{table_path}/{SNAPSHOT_PREFIX}{done[-1]}"), state)
+    number = done[-1] + 1 if done else 1
+    days = spark.createDataFrame([(d,) for d in held], "extract_date date")
+    days.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/{DAYS_PREFIX}{number}")
+    state.write.mode("overwrite").parquet(f"{table_path}/{SNAPSHOT_PREFIX}{number}")
+
+
+def read_current(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current table of the latest snapshot, one row per case."""
+    state = spark.read.parquet(f"{table_path}/{SNAPSHOT_PREFIX}{snapshots(spark, table_path)[-1]}")
     return state.select(
         "case_id", "updated_at", *PAYLOAD, "first_extract", "last_extract",
         F.size("version_times").cast("int").alias("versions"),

@@ -49,7 +49,8 @@ def read_case_extract_csv(spark: SparkSession, path: str | list[str]) -> DataFra
     """Read landed case extract files (CSV with header, UTF-8) with the declared schema.
 
     Text is kept byte for byte: no trimming and no null-value substitution
-    beyond empty fields.
+    beyond empty fields; a quote inside a quoted field is doubled.  A header
+    that differs from the schema in names or order raises an error.
     """
     return (
         spark.read.schema(CASE_SCHEMA)
@@ -57,6 +58,8 @@ def read_case_extract_csv(spark: SparkSession, path: str | list[str]) -> DataFra
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("escape", '"')
+        .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
         .csv(path)
@@ -68,6 +71,7 @@ def write_case_extract_csv(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .option("header", "true")
+        .option("escape", '"')
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

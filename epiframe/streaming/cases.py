@@ -15,7 +15,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from epiframe.functions.dates import parse_day, utc_day
 from epiframe.schema import CASE_COLUMN_NAMES, CASE_SCHEMA, HOSPITALISED, POSITIVE_RESULT, VERSION_COLUMNS
-from epiframe.streaming.sinks import batch_writer, latest_per_key
+from epiframe.streaming.sinks import batch_writer, latest_per_key, write_batch
 
 
 def case_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -171,36 +171,32 @@ def read_daily_state_counts(spark: SparkSession, table_path: str) -> DataFrame:
 # -- weekly hospitalised versions by update time -------------------------------
 
 ON_TIME_DAYS = 14
-# Watermark delay: the on-time limit plus one day, because updated_at may
-# precede its extract day by up to a day even when the row is not late.
-WATERMARK_DELAY = "15 days"
 
 
 def stream_windowed_admissions(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                                max_files: int | None = None) -> None:
-    """Distinct hospitalised versions per state and Monday-aligned week of ``updated_at``.
+    """Distinct hospitalised versions with their Monday-aligned week of ``updated_at``.
 
-    Rows more than 14 days late by extract date are dropped; the event-time
-    watermark bounds the de-duplication and window state.  Each micro-batch
-    writes the windows it updated to a batch-keyed log.
+    Rows more than 14 days late by extract date are dropped, and nothing else:
+    files may land in any order, so no watermark decides.  Each micro-batch
+    writes its distinct versions under its batch id and keeps no state.
     """
+    # Windows are aligned to Monday 00:00 UTC: the epoch was a Thursday, so shift by four days.
+    week = F.window("updated_at", "7 days", "7 days", "4 days")
     rows = (
         case_stream(spark, source, max_files)
         .where(F.col("extract_date") <= F.date_add(utc_day("updated_at"), ON_TIME_DAYS))
         .where(F.col("patient_type") == F.lit(HOSPITALISED))
-        .select("case_id", "updated_at", "state")
-        .withWatermark("updated_at", WATERMARK_DELAY)
-        .dropDuplicates(["case_id", "updated_at"])
-    )
-    # Windows are aligned to Monday 00:00 UTC: the epoch was a Thursday, so shift by four days.
-    counts = rows.groupBy(F.window("updated_at", "7 days", "7 days", "4 days").alias("w"), "state").agg(
-        F.count(F.lit(1)).alias("hospitalised")
+        .select("state", week.alias("w"), "case_id", "updated_at")
+        .select("state", F.col("w.start").alias("window_start"), "case_id", "updated_at")
     )
-    out = counts.select("state", F.col("w.start").alias("window_start"), "hospitalised")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.distinct(), batch_id, table_path)
+
     q = (
-        out.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(table_path))
+        rows.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
@@ -208,4 +204,6 @@ def stream_windowed_admissions(spark: SparkSession, source: str, table_path: str
 
 
 def read_windowed_admissions(spark: SparkSession, table_path: str) -> DataFrame:
-    return latest_per_key(spark.read.parquet(table_path), ["state", "window_start"])
+    """Versions per state and week; one that several batches carried counts once."""
+    versions = spark.read.parquet(table_path).select("state", "window_start", "case_id", "updated_at").distinct()
+    return versions.groupBy("state", "window_start").agg(F.count(F.lit(1)).alias("hospitalised"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from epiframe.operators import encoding as enc
 from epiframe.operators import glm
 from epiframe.operators import logistic as lr
+from epiframe.operators.encoding import FeatureSpec
 from epiframe.plans import features, models
 from epiframe.plans.cohort import load_cohort
 from epiframe.sources.tables import read_subjects
@@ -141,7 +142,7 @@ def test_collinear_terms_are_reported(spark):
         "sex string, age int, pregnancy string",
     )
     terms = glm.formula_terms(rows, [("sex", True), ("age", False), ("pregnancy", True)])
-    assert [t.name for t in terms] == ["(Intercept)", "sexMUJER", "age", "pregnancyNO APLICA", "pregnancySI"]
+    assert [t.name for t in terms] == ["intercept", "sexMUJER", "age", "pregnancyNO APLICA", "pregnancySI"]
     assert glm.aliased_positions(glm.cross_products(rows, terms)) == [3]
 
 
@@ -161,7 +162,7 @@ def test_glm_estimates_match_newton(spark, sf001):
     p = 1 / (1 + np.exp(-(xi @ b)))
     cov = np.linalg.pinv((xi * (p * (1 - p))[:, None]).T @ xi)
     se = np.sqrt(np.diag(cov))
-    names = ["(Intercept)"] + [terms[i].name for i in keep]
+    names = ["intercept"] + [terms[i].name for i in keep]
     checked = 0
     for name, est, s in zip(names, b, se):
         row = summary.loc[name]
@@ -173,3 +174,38 @@ def test_glm_estimates_match_newton(spark, sf001):
         checked += 1
     assert checked >= 5
     assert summary.loc[[terms[i].name for i in aliased], "aliased"].all()
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+def test_repeating_every_row_leaves_the_fit_unchanged(spark, weighted):
+    """Made-up cases: most have one of few patterns, so patterns hold many rows."""
+    rows = spark.range(4000).select(
+        F.when(F.col("id") % 2 == 0, "MUJER").otherwise("HOMBRE").alias("sex"),
+        (40 + F.col("id") % 3 * 10).cast("int").alias("age"),
+        F.when(F.pmod(F.xxhash64("id"), F.lit(10)) < F.col("id") % 3 + 1, "HOSPITALIZADO").otherwise("AMBULATORIO").alias("patient_type"),
+    )
+    spec = FeatureSpec(categorical=("sex",))
+    many = rows.withColumn("_", F.explode(F.sequence(F.lit(1), F.lit(300)))).drop("_")
+    once, often = (lr.logistic_stage(lr.fit_risk_model(r, spec, weighted)) for r in (rows, many))
+    assert np.allclose(once.coefficients.toArray(), often.coefficients.toArray(), atol=1e-6)
+    assert abs(once.intercept - often.intercept) < 1e-6
+    assert np.abs(often.coefficients.toArray()).max() < 20
+
+
+def test_deviances_are_those_of_single_outcomes(spark, sf001):
+    row = models.glm_fit_statistics(spark, sf001).first()
+    y = models.glm_rows(spark, sf001).select((F.col("patient_type") == "HOSPITALIZADO").cast("int")).toPandas().iloc[:, 0].to_numpy()
+    p = y.mean()
+    assert row.null_deviance == pytest.approx(-2 * (y.sum() * np.log(p) + (len(y) - y.sum()) * np.log(1 - p)))
+    assert 0 < row.residual_deviance < row.null_deviance
+    assert row.aic == pytest.approx(row.residual_deviance + 2 * (row.n - row.df_residual))
+
+
+def test_calibrated_risks_average_to_the_outcome_share(spark, sf001):
+    model, cohort = models.fit_cohort_model(spark, sf001)
+    r = cohort.agg(F.avg((F.col("patient_type") == "AMBULATORIO").cast("int"))).first()[0]
+    p = F.col("probability")
+    mean = lr.score(model, cohort).agg(F.avg(p * (1 - r) / (p * (1 - r) + (1 - p) * r))).first()[0]
+    assert mean == pytest.approx(1 - r, abs=0.01)
+    rows = models.calibrated_subject_risk(spark, sf001).collect()
+    assert all((x.risk is None) == (x.status == "unscored") for x in rows)

@@ -18,8 +18,9 @@ from epiframe.operators import curves
 from epiframe.operators import profile
 from epiframe.operators.series import keep_listed, top_groups
 from epiframe.operators.split import with_part
-from epiframe.sources import history
-from epiframe.sources.tables import read_case_records, write_case_extract_csv
+from epiframe.operators.versions import current_cases
+from epiframe.sources import current, history
+from epiframe.sources.tables import read_case_extract_csv, read_case_records, write_case_extract_csv
 
 
 def brute_roc(scores):
@@ -194,8 +195,6 @@ def _rows(df):
 
 
 def test_current_table_merge_is_order_free_and_idempotent(spark, sf0001):
-    from epiframe.sources import current
-
     cases = read_case_records(spark, sf0001)
     early = cases.where(F.col("extract_date") < F.lit(dt.date(2020, 9, 1)))
     late = cases.where(F.col("extract_date") >= F.lit(dt.date(2020, 9, 1)))
@@ -207,9 +206,6 @@ def test_current_table_merge_is_order_free_and_idempotent(spark, sf0001):
 
 
 def test_current_table_resumes_after_the_last_snapshot(spark, sf0001):
-    from epiframe.operators.versions import current_cases
-    from epiframe.sources import current
-
     cases = read_case_records(spark, sf0001)
     days = sorted(r[0] for r in cases.select("extract_date").distinct().collect())
     table = tempfile.mkdtemp(prefix="current-") + "/t"
@@ -217,3 +213,24 @@ def test_current_table_resumes_after_the_last_snapshot(spark, sf0001):
     assert current.merge_new_extracts(spark, cases, table, days[-3]) is None
     assert current.merge_new_extracts(spark, cases, table, days[-1]) == days[-1]
     assert _rows(current.read_current(spark, table)) == _rows(current_cases(cases))
+
+
+def test_extract_that_lands_last_is_merged(spark, sf0001, tmp_path):
+    cases = read_case_records(spark, sf0001)
+    days = sorted(r[0] for r in cases.select("extract_date").distinct().collect())
+    late, table = days[len(days) // 2], f"{tmp_path}/late"
+    assert current.merge_new_extracts(spark, cases.where(F.col("extract_date") != F.lit(late)), table, days[-1]) == days[-1]
+    assert late not in current.merged_days(spark, table)
+    assert current.merge_new_extracts(spark, cases, table, days[-1]) == days[-1]
+    assert _rows(current.read_current(spark, table)) == _rows(current_cases(cases))
+
+
+def test_case_extracts_in_standard_csv(spark, sf0001, tmp_path):
+    """Made-up municipality names with quotes, commas and line ends of standard CSV."""
+    row = read_case_records(spark, sf0001).limit(1).withColumn("municipality", F.lit('A "B" C, D'))
+    write_case_extract_csv(row, f"{tmp_path}/out")
+    assert read_case_extract_csv(spark, f"{tmp_path}/out").first() == row.first()
+    swapped = row.select("extract_date", "case_id", *row.columns[2:])
+    write_case_extract_csv(swapped, f"{tmp_path}/swapped")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_case_extract_csv(spark, f"{tmp_path}/swapped").collect()
