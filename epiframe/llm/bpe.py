@@ -29,8 +29,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: A space with white space on both sides.
 INNER_SPACE = re.compile(r"\s \s")
 #: Pieces whose ids a worker remembers before it starts afresh, and characters that it encodes together.
-REMEMBERED = 500_000
-TOGETHER = 2_000_000
+REMEMBERED = 200_000
+TOGETHER = 1_000_000
 
 
 def byte_characters() -> list[str]:
@@ -89,7 +89,6 @@ class ByteBpe:
     """Encoder and decoder for one vocabulary."""
 
     def __init__(self, tokens: list[bytes], pattern: str = SPLIT_PATTERN):
-        self.tokens = tokens
         self.ranks = {t: k for k, t in enumerate(tokens)}
         self.split = regex.compile(pattern).findall
         self.letters = dict(enumerate(byte_characters()))
@@ -130,9 +129,6 @@ class ByteBpe:
         self._learn(set(chain.from_iterable(cut)) - self.known.keys())
         return [list(chain.from_iterable(map(self.known.__getitem__, pieces))) for pieces in cut]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 @lru_cache(maxsize=2)
 def tokenizer(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> ByteBpe:
@@ -140,6 +136,10 @@ def tokenizer(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> ByteBpe:
     return ByteBpe(parse_ranks(rank_file), pattern)
 
 
+def decode_tokens(tokens: list[bytes], ids: list[int] | None) -> bytes | None:
+    return None if ids is None else b"".join(map(tokens.__getitem__, ids))
+
+
 def portions(texts: list[str | None]) -> Iterator[list[str]]:
     """Cut a list of texts into runs of a bounded length together; a longer text comes alone."""
     run: list[str] = []
@@ -157,14 +157,14 @@ def portions(texts: list[str | None]) -> Iterator[list[str]]:
 def encode_texts(docs: DataFrame, rank_file: bytes, text: str = "text") -> DataFrame:
     """Add ``token_ids``, the ids of every whole text without special tokens; null and empty texts have none."""
 
+    kind = pa.list_(pa.int32())
+
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = tokenizer(rank_file)
         for batch in batches:
-            ids: list[list[int]] = []
-            for texts in portions(batch.to_pylist()):
-                ids.extend(bpe.encode(texts))
-            yield pa.array(ids, pa.list_(pa.int32()))
+            parts = [pa.array(bpe.encode(texts), kind) for texts in portions(batch.to_pylist())]
+            yield pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     return docs.withColumn("token_ids", encode(text))
 
@@ -174,9 +174,10 @@ def decode_ids(encoded: DataFrame, rank_file: bytes) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = tokenizer(rank_file)
-        for ids in batches:
-            yield pa.array([None if x is None else bpe.decode(x) for x in ids.to_pylist()], pa.binary())
+        tokens = parse_ranks(rank_file)
+        for batch in batches:
+            # One text's ids at a time become Python numbers.
+            yield pa.array((decode_tokens(tokens, ids.as_py()) for ids in batch), pa.binary())
 
     return encoded.withColumn("decoded", decode("token_ids"))
 
