@@ -136,10 +136,6 @@ def tokenizer(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> ByteBpe:
     return ByteBpe(parse_ranks(rank_file), pattern)
 
 
-def decode_tokens(tokens: list[bytes], ids: list[int] | None) -> bytes | None:
-    return None if ids is None else b"".join(map(tokens.__getitem__, ids))
-
-
 def portions(texts: list[str | None]) -> Iterator[list[str]]:
     """Cut a list of texts into runs of a bounded length together; a longer text comes alone."""
     run: list[str] = []
@@ -177,7 +173,9 @@ def decode_ids(encoded: DataFrame, rank_file: bytes) -> DataFrame:
         tokens = parse_ranks(rank_file)
         for batch in batches:
             # One text's ids at a time become Python numbers.
-            yield pa.array((decode_tokens(tokens, ids.as_py()) for ids in batch), pa.binary())
+            ids, ends = batch.values.to_numpy(), batch.offsets.to_pylist()
+            known = zip(batch.is_valid().to_pylist(), ends, ends[1:])
+            yield pa.array((b"".join(map(tokens.__getitem__, ids[a:b].tolist())) if ok else None for ok, a, b in known), pa.binary())
 
     return encoded.withColumn("decoded", decode("token_ids"))
 
