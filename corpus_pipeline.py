@@ -30,7 +30,11 @@ def _with_text(docs: DataFrame) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _with_text(quality.clean_lines(docs.select(COLUMNS)).where("kept"))
+    """Judged rows are stored before the filter: Spark would otherwise move the filter below the word
+    statistics and work them out anew for every word.
+    """
+    judged = quality.clean_lines(docs.select(COLUMNS)).select("doc_id", "clean_text", "lang", "source", "kept")
+    return _with_text(stored(judged, "judged-documents").where("kept"))
 
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
