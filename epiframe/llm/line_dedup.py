@@ -17,43 +17,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiframe.llm.common import attach, stored, words_of
+from epiframe.llm.common import WORD_GAP, attach, stored
 
 #: Counters of the word-frequency table; its size is the same for any corpus.
 COUNTERS = 1 << 20
+#: A word is one number: its rarity in the highest byte, 56 bits of its hash below.
+RARITY_STEP = 1 << 56
 BITMAPS = ("b0", "b1")
 
 
-def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Lines of at least ``min_words`` distinct words, with the hashes of those words."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """All lines with the hashes of their distinct words; telling numbers apart is far cheaper than strings."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-    words = lines.select("doc_id", "line_no", F.array_distinct(words_of(F.col("line"))).alias("words"))
-    return words.where(F.size("words") >= min_words).select(
-        "doc_id", "line_no", F.transform("words", lambda w: F.xxhash64(w)).alias("words")
-    )
+    hashes = F.array_distinct(F.transform(F.split("line", WORD_GAP, -1), lambda w: F.xxhash64(w)))
+    return lines.select("doc_id", "line_no", F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("words"))
 
 
-def _rarity(lines: DataFrame) -> Column:
-    """One byte for each of ``COUNTERS`` word counts, eight steps to a doubling.
+def _rarity(docs: DataFrame) -> Column:
+    """One byte for each of ``COUNTERS`` word counts, three steps to a doubling.
 
     A word reads the byte its hash names, so its count is never taken for lower
-    than it is; 0 means that at most one line has the word.
+    than it is; 0 means that the corpus has the word once.
     """
-    counter = F.pmod("word", F.lit(COUNTERS)).alias("id")
-    counts = lines.select(F.explode("words").alias("word")).select(counter).groupBy("id").agg(F.count("*").alias("n"))
-    step = F.least(F.lit(255), F.floor(8 * F.log2(F.coalesce("n", F.lit(1)))).cast("int"))
-    steps = lines.sparkSession.range(COUNTERS).join(counts, "id", "left").select("id", F.lpad(F.hex(step), 2, "0").alias("hex"))
+    words = docs.select(F.explode_outer(F.split("text", WORD_GAP, -1)).alias("word"))
+    counter = F.pmod(F.xxhash64("word"), F.lit(COUNTERS)).alias("id")
+    counts = words.select(counter).groupBy("id").agg(F.count("*").alias("n"))
+    step = F.least(F.lit(127), F.floor(3 * F.log2(F.coalesce("n", F.lit(1)))).cast("int"))
+    steps = docs.sparkSession.range(COUNTERS).join(counts, "id", "left").select("id", F.lpad(F.hex(step), 2, "0").alias("hex"))
     ordered = F.sort_array(F.collect_list(F.struct("id", "hex")))
     return F.lit(bytes(steps.select(F.unhex(F.array_join(F.transform(ordered, lambda x: x["hex"]), "")).alias("b")).first()["b"]))
 
 
+def _ranked(words: Column, rarity: Column) -> Column:
+    """Hashed words as numbers in order of rarity."""
+    step = lambda w: F.ascii(F.substring(rarity, F.pmod(w, F.lit(COUNTERS)).cast("int") + 1, F.lit(1)).cast("string"))
+    return F.sort_array(F.transform(words, lambda w: step(w) * F.lit(RARITY_STEP) + w.bitwiseAND(F.lit(RARITY_STEP - 1))))
+
+
 def _bitmap(words: Column, part: int) -> Column:
-    """64 bits, one set for every word that hashes to it."""
-    return F.aggregate(
-        words,
-        F.lit(0).cast("long"),
-        lambda bits, w: bits.bitwiseOR(F.when(F.shiftrightunsigned(w, 56).bitwiseAND(F.lit(1)) == part, F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(w, 57).bitwiseAND(F.lit(63)).cast("int"))).otherwise(F.lit(0).cast("long"))),
-    )
+    """64 bits, one set for every word of one half of all words."""
+    mine = lambda w: F.shiftrightunsigned(w, 6).bitwiseAND(F.lit(1).cast("long")).bitwiseXOR(F.lit(part).cast("long"))
+    bit = lambda w: F.call_function("shiftleft", mine(w), w.bitwiseAND(F.lit(63).cast("long")).cast("int"))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseOR(bit(w)))
 
 
 def _least_shared(a: Column, b: Column, similarity: float) -> Column:
@@ -73,15 +78,20 @@ def _may_match(similarity: float) -> Column:
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The lines (``doc_id``, ``line_no``) of candidate pairs whose Jaccard similarity reaches the threshold."""
-    pairs = stored(pairs.select("doc_id", "line_no", "e_doc", "e_line").distinct(), "line-pairs")
-    later = lines.withColumnRenamed("words", "own")
-    earlier = lines.select(F.col("doc_id").alias("e_doc"), F.col("line_no").alias("e_line"), F.col("words").alias("other"))
-    both = pairs.join(later, ["doc_id", "line_no"]).join(earlier, ["e_doc", "e_line"])
+    """The lines (``doc_id``, ``line_no``) of candidate pairs whose Jaccard similarity reaches the threshold.
+
+    Both joins read one shuffle of the lines.
+    """
+    pairs = pairs.select(F.struct("doc_id", "line_no").alias("later"), F.struct("e_doc", "e_line").alias("earlier"))
+    pairs = stored(pairs.distinct(), "line-pairs")
+    placed = lines.select(F.struct("doc_id", "line_no").alias("place"), "words").repartition("place")
+    own = placed.select(F.col("place").alias("own_place"), F.col("words").alias("own"))
+    other = placed.select(F.col("place").alias("other_place"), F.col("words").alias("other"))
+    both = pairs.join(own, F.col("later") == F.col("own_place")).join(other, F.col("earlier") == F.col("other_place"))
     shared = F.size(F.array_intersect("own", "other"))
     return both.where(
         shared >= (F.size("own") + F.size("other") - shared) * F.lit(similarity) - F.lit(1e-9)
-    ).select("doc_id", "line_no").distinct()
+    ).select("later.*").distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
@@ -90,30 +100,22 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5)
     Lines are ordered by document id and place.  A line counts as repeated if any
     earlier line, removed itself or not, reaches the Jaccard similarity of their
     distinct words.  Lines with fewer than ``min_words`` distinct words are
-    left alone.  Words are compared by 64-bit hash.
+    left alone.  Words are compared by 56 bits of their hash.
     """
-    lines = _lines(docs, min_words)
-    rarity = _rarity(lines)
+    lines = _lines(docs)
+    lines = stored(lines.withColumn("words", _ranked(F.col("words"), _rarity(docs))), "line-words")
+    lines = lines.where(F.size("words") >= min_words)
     order = F.struct("doc_id", "line_no")
     n = F.size("words")
     prefix = n - F.ceil(n * F.lit(similarity) - F.lit(1e-9)).cast("int") + 1
-    step = lambda w: F.substring(rarity, F.pmod(w, F.lit(COUNTERS)).cast("int") + 1, F.lit(1))
-    ranked = lines.withColumn(
-        "_ranked", F.sort_array(F.transform("words", lambda w: F.struct(step(w).alias("n"), w.alias("w"))))
-    )
-    rare = F.filter(
-        F.transform(F.slice("_ranked", 1, prefix), lambda x, i: F.struct(x["w"].alias("word"), i.alias("at"), x["n"].alias("n"))),
-        lambda x: x["n"] != F.lit(b"\0"),
-    )
-    keyed = ranked.select(
+    keyed = lines.select(
         "doc_id",
         "line_no",
         n.alias("size"),
-        F.xxhash64(F.sort_array("words")).alias("set_key"),
+        F.xxhash64("words").alias("set_key"),
         *[_bitmap(F.col("words"), k).alias(b) for k, b in enumerate(BITMAPS)],
-        F.transform(rare, lambda x: F.struct(x["word"], x["at"])).alias("rare"),
+        F.slice("words", 1, prefix).alias("rare"),
     )
-    keyed = stored(keyed, "line-keys")
 
     firsts = keyed.groupBy("set_key", "size").agg(F.min(order).alias("first"), F.count("*").alias("n_rows"))
     firsts = stored(firsts.where("n_rows > 1").select(F.xxhash64("set_key", "size").alias("same"), "first", "n_rows"), "equal-lines")
@@ -121,8 +123,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5)
     equal = F.col("first").isNotNull() & (F.col("first") != order)
     marked = stored(marked.select("doc_id", "line_no", "size", *BITMAPS, "rare", equal.alias("equal")), "marked-lines")
     same = marked.where("equal").select("doc_id", "line_no")
-    index = marked.where("NOT equal").select("doc_id", "line_no", "size", *BITMAPS, F.explode("rare").alias("r"))
-    index = index.select("doc_id", "line_no", "size", *BITMAPS, "r.word", "r.at")
+    index = marked.where("NOT equal").select("doc_id", "line_no", "size", *BITMAPS, F.posexplode("rare").alias("at", "word"))
+    index = index.where(F.col("word") >= RARITY_STEP)
 
     entry = [F.col("size").alias("e_size"), F.col("at").alias("e_at"), *[F.col(b).alias(f"e_{b}") for b in BITMAPS]]
     place = [F.col("doc_id").alias("e_doc"), F.col("line_no").alias("e_line")]
