@@ -80,18 +80,21 @@ def _may_match(similarity: float) -> Column:
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The lines (``doc_id``, ``line_no``) of candidate pairs whose Jaccard similarity reaches the threshold.
 
-    Both joins read one shuffle of the lines.
+    Lines in some pair are picked first, so both joins move only those.
     """
-    pairs = pairs.select(F.struct("doc_id", "line_no").alias("later"), F.struct("e_doc", "e_line").alias("earlier"))
-    pairs = stored(pairs.distinct(), "line-pairs")
-    placed = lines.select(F.struct("doc_id", "line_no").alias("place"), "words").repartition("place")
-    own = placed.select(F.col("place").alias("own_place"), F.col("words").alias("own"))
-    other = placed.select(F.col("place").alias("other_place"), F.col("words").alias("other"))
-    both = pairs.join(own, F.col("later") == F.col("own_place")).join(other, F.col("earlier") == F.col("other_place"))
+    pairs = stored(pairs.select("doc_id", "line_no", "e_doc", "e_line").distinct(), "line-pairs")
+    places = F.array(
+        F.struct("doc_id", "line_no"), F.struct(F.col("e_doc").alias("doc_id"), F.col("e_line").alias("line_no"))
+    )
+    picked = lines.join(pairs.select(F.inline(places)), ["doc_id", "line_no"], "left_semi")
+    picked = stored(picked.select("doc_id", "line_no", "words"), "paired-lines")
+    own = picked.withColumnRenamed("words", "own")
+    other = picked.select(F.col("doc_id").alias("e_doc"), F.col("line_no").alias("e_line"), F.col("words").alias("other"))
+    both = pairs.join(own, ["doc_id", "line_no"]).join(other, ["e_doc", "e_line"])
     shared = F.size(F.array_intersect("own", "other"))
     return both.where(
         shared >= (F.size("own") + F.size("other") - shared) * F.lit(similarity) - F.lit(1e-9)
-    ).select("later.*").distinct()
+    ).select("doc_id", "line_no").distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
