@@ -14,11 +14,14 @@ per task across the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiframe.functions.dates import parse_day, utc_day
 from epiframe.schema import CASE_COLUMN_NAMES, VERSION_COLUMNS
 
+DATE_TEXT_COLUMNS = ("symptom_date", "admission_date", "death_date")
+
 
 def latest_versions(cases: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``case_id``: its row with the greatest ``updated_at``.
@@ -93,6 +96,36 @@ def cases_as_of(cases: DataFrame, day) -> DataFrame:
     return latest_versions(upto).select(*cols)
 
 
+def change_log(cases: DataFrame) -> DataFrame:
+    """One row per version and column in which it differs from the case's previous version.
+
+    Versions follow one another by ``updated_at``.  Values compare as exact
+    text, a null against a value counts as a change, and valid dates in the
+    date columns compare as dates whichever way they are written.  Copies of a
+    version drop out before the rows of a case meet.
+    """
+    columns = [c for c in cases.columns if c not in ("case_id", "updated_at", "extract_date")]
+
+    def text(c: str) -> Column:
+        value = F.col(c).cast("string")
+        return (F.coalesce(parse_day(c).cast("string"), value) if c in DATE_TEXT_COLUMNS else value).alias(c)
+
+    by_case = Window.partitionBy("case_id").orderBy("updated_at")
+    copies = Window.partitionBy("case_id", "updated_at").orderBy(F.desc("extract_date"))
+    newest = cases.withColumn("_rn", F.row_number().over(copies)).where("_rn = 1")
+    versions = newest.select("case_id", "updated_at", F.struct(*map(text, columns)).alias("new"))
+    pairs = versions.select(
+        "*", F.lag("updated_at").over(by_case).alias("previous_at"), F.lag("new").over(by_case).alias("old")
+    ).where("previous_at IS NOT NULL")
+    changes = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(f"old.{c}").alias("old_value"), F.col(f"new.{c}").alias("new_value")) for c in columns]
+    )
+    changed = F.filter(changes, lambda x: ~x["old_value"].eqNullSafe(x["new_value"]))
+    return pairs.select("case_id", "updated_at", "previous_at", F.explode(changed).alias("c")).select(
+        "case_id", "updated_at", "c.column_name", "previous_at", "c.old_value", "c.new_value"
+    )
+
+
 def late_rows_per_extract(cases: DataFrame) -> DataFrame:
     """Per extract day: rows, rows more than a day late, greatest lag and superseded rows.
 
@@ -101,8 +134,6 @@ def late_rows_per_extract(cases: DataFrame) -> DataFrame:
     ``updated_at`` over the case's extracts in date order.  The window is
     partitioned by ``case_id`` (a handful of rows per case).
     """
-    from epiframe.functions.dates import utc_day
-
     # Repeats and re-sends collapse first (partial aggregation before the
     # shuffle), so the per-case window below sees at most one row per
     # (extract, version) of the case, however many copies were landed.
@@ -126,6 +157,7 @@ __all__ = [
     "dedupe_versions",
     "current_cases",
     "cases_as_of",
+    "change_log",
     "late_rows_per_extract",
     "CASE_COLUMN_NAMES",
 ]

@@ -51,6 +51,11 @@ def cases_as_of_date(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_
     return ops.cases_as_of(read_case_records(spark, data_dir), day)
 
 
+def case_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each new version of a case changed."""
+    return ops.change_log(read_case_records(spark, data_dir))
+
+
 def late_rows_per_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.late_rows_per_extract(read_case_records(spark, data_dir))
 

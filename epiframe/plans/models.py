@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.operators import glm
@@ -58,15 +58,16 @@ def score_new_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     return lr.score_subjects(model, read_subjects(spark, data_dir), RISK_SPEC)
 
 
-def calibrated_subject_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability of new subjects with the shift removed that class weights put into the intercept.
+def unweighted_risk(probability: Column, ratio: float) -> Column:
+    """Take out of a probability what class weights ``ratio`` and 1 - ``ratio`` add to the log-odds."""
+    return probability * (1 - ratio) / (probability * (1 - ratio) + (1 - probability) * ratio)
+
 
-    Weights r and 1 - r for the two classes raise the log-odds by ln(r / (1 - r)).
-    """
+def calibrated_subject_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of new subjects with the shift removed that class weights put into the intercept."""
     model, cohort = fit_cohort_model(spark, data_dir)
     r = class_balance_ratio(cohort).first()["ratio"]
-    p = F.col("probability")
-    risk = p * (1 - r) / (p * (1 - r) + (1 - p) * r)
+    risk = unweighted_risk(F.col("probability"), r)
     return lr.score_subjects(model, read_subjects(spark, data_dir), RISK_SPEC).select(
         "subject_id", "status", risk.alias("risk")
     )

@@ -14,7 +14,7 @@ from epiframe.operators import encoding as enc
 from epiframe.operators import glm
 from epiframe.operators import logistic as lr
 from epiframe.operators.encoding import FeatureSpec
-from epiframe.plans import features, models
+from epiframe.plans import evaluation, features, models
 from epiframe.plans.cohort import load_cohort
 from epiframe.sources.tables import read_subjects
 
@@ -209,3 +209,15 @@ def test_calibrated_risks_average_to_the_outcome_share(spark, sf001):
     assert mean == pytest.approx(1 - r, abs=0.01)
     rows = models.calibrated_subject_risk(spark, sf001).collect()
     assert all((x.risk is None) == (x.status == "unscored") for x in rows)
+
+
+def test_backtest_holds_on_months_with_enough_cases(spark, sf001):
+    rows = evaluation.backtest_risk_model(spark, sf001).orderBy("month").collect()
+    assert rows and len({r["month"] for r in rows}) == len(rows)
+    for earlier, later in zip(rows, rows[1:]):
+        assert later["train_cases"] == earlier["train_cases"] + earlier["test_cases"] + earlier["dropped"]
+    large = [r for r in rows if r["train_cases"] >= 2000 and r["test_cases"] >= 2000]
+    assert large
+    for r in large:
+        assert r["auroc"] >= 0.68
+        assert abs(r["expected_rate"] - r["observed_rate"]) <= 0.04
