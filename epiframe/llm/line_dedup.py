@@ -7,9 +7,10 @@ order of rarity (prefix filter), differ little in size (length filter) and have
 enough words left after the shared one (positional filter).  A small bitmap of
 each set bounds their overlap before the words themselves are compared.
 
-Every line first meets only the earliest line with each of its rare words.
-Lines which that settles need no further partner, so a large group of near
-copies costs one comparison a line; what is left meets all earlier lines.
+Every line first looks only at the earliest line with each of its rare words and
+is compared with the one whose bitmap is nearest.  Lines which that settles need
+no further partner, so a large group of near copies costs one comparison a line;
+what is left meets all earlier lines.
 """
 
 from __future__ import annotations
@@ -66,14 +67,18 @@ def _least_shared(a: Column, b: Column, similarity: float) -> Column:
     return F.ceil((a + b) * F.lit(similarity / (1 + similarity)) - F.lit(1e-9))
 
 
+def _differing_bits() -> Column:
+    """Bits in which the bitmaps of a line and an earlier one differ."""
+    return sum((F.bit_count(F.col(b).bitwiseXOR(F.col(f"e_{b}"))) for b in BITMAPS), F.lit(0))
+
+
 def _may_match(similarity: float) -> Column:
     """Length, positional and bitmap filters between a line and an earlier one that share a rare word."""
     need = _least_shared(F.col("size"), F.col("e_size"), similarity)
-    differ = sum((F.bit_count(F.col(b).bitwiseXOR(F.col(f"e_{b}"))) for b in BITMAPS), F.lit(0))
     return (
         (F.least("size", "e_size") >= F.greatest("size", "e_size") * F.lit(similarity) - F.lit(1e-9))
         & (1 + F.least(F.col("size") - F.col("at"), F.col("e_size") - F.col("e_at")) - 1 >= need)
-        & (differ <= F.col("size") + F.col("e_size") - 2 * need)
+        & (_differing_bits() <= F.col("size") + F.col("e_size") - 2 * need)
     )
 
 
@@ -135,7 +140,9 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5)
     pivots = stored(pivots.where("n_rows > 1"), "first-lines")
     met = attach(index, pivots, "word", "doc_id").where("e IS NOT NULL").select("*", "e.*")
     is_later = (F.col("e_doc") < F.col("doc_id")) | ((F.col("e_doc") == F.col("doc_id")) & (F.col("e_line") < F.col("line_no")))
-    settled = stored(_verified(met.where(is_later & _may_match(similarity)), lines, similarity), "settled-lines")
+    likest = F.min_by(F.struct("e_doc", "e_line"), F.struct(_differing_bits(), "e_doc", "e_line")).alias("e")
+    met = met.where(is_later & _may_match(similarity)).groupBy("doc_id", "line_no").agg(likest)
+    settled = stored(_verified(met.select("doc_id", "line_no", "e.*"), lines, similarity), "settled-lines")
 
     open_lines = index.join(settled, ["doc_id", "line_no"], "left_anti")
     earlier = index.select(F.col("word").alias("e_word"), *place, *entry)
