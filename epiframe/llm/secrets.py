@@ -1,7 +1,7 @@
 """Find secrets in texts and remove false positives with a random forest.
 
-Candidates are long words with a digit among the characters of keys and
-tokens.  Most are harmless: checksums, paths, numbers, addresses.  A random
+Candidates are long runs of the characters of keys and tokens with a digit among
+them.  Most are harmless: checksums, paths, numbers, addresses.  A random
 forest trained on labelled findings tells them apart by length, character
 transitions, how much of the candidate dictionary words cover, path marks and
 the neighbouring words.
@@ -13,13 +13,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.llm.common import attach, stored, words_of
 
-#: A run of at least twelve characters of keys, tokens and passwords, one of them a digit.
-CANDIDATE = r"(?=[^0-9]*[0-9])[A-Za-z0-9+/_=.:@~%!$-]{12,}"
+#: A run of at least twelve characters of keys, tokens and passwords, one of them a digit.  It is tried at its start only.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=.:@~%!$-])(?=[A-Za-z+/_=.:@~%!$-]*+[0-9])[A-Za-z0-9+/_=.:@~%!$-]{12,}+"
 SECRET_WORD = r"(?i)secret|token|passw|pwd|api.?key|access.?key|private|auth|credential|bearer"
 HARMLESS_WORD = r"(?i)commit|sha\d*|md5|hash|checksum|digest|revision|uuid|version|order|invoice|file|path"
 NUMBERS = [
@@ -28,16 +28,34 @@ NUMBERS = [
 ]
 
 
+def _candidates(word: Column) -> Column:
+    """All candidates in a word, each with ``lead``, the name or word that stands before it in there."""
+    lead = lambda before: F.regexp_extract(F.substring(before, -40, 40), r"([\p{L}\p{N}_-]+)[^\p{L}\p{N}_-]*$", 1)
+    found = F.zip_with(
+        F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0)),
+        F.split(word, CANDIDATE, -1),
+        lambda c, before: F.struct(c.alias("candidate"), lead(before).alias("lead")),
+    )
+    return F.filter(found, lambda x: x["candidate"].isNotNull())
+
+
 def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Every candidate of the whole texts: ``doc_id``, ``place`` (number of the word), ``candidate`` and ``near``, up to three words before and one after."""
+    """Every candidate of the whole texts: ``doc_id``, ``place`` (number of the word), ``candidate`` and ``near``.
+
+    ``near`` has up to three words before, what leads to the candidate inside its own word, and one word after.
+    """
     words = docs.select("doc_id", words_of(F.col(text)).alias("words"))
     places = F.filter(
-        F.transform("words", lambda w, i: F.struct(i.alias("place"), F.regexp_extract(w, CANDIDATE, 0).alias("candidate"))),
-        lambda x: x["candidate"] != "",
+        F.transform("words", lambda w, i: F.struct(i.alias("place"), _candidates(w).alias("found"))),
+        lambda x: F.size(x["found"]) > 0,
+    )
+    found = words.select("doc_id", "words", F.explode(places).alias("at"))
+    near = [F.get("words", F.col("at.place") + k) for k in (-3, -2, -1, 1)]
+    found = found.select("doc_id", "at.place", F.array(*near).alias("words"), F.explode("at.found").alias("c"))
+    near = F.array(*[F.get("words", F.lit(k)) for k in range(3)], F.nullif(F.col("c.lead"), F.lit("")), F.get("words", F.lit(3)))
+    return found.select(
+        "doc_id", "place", "c.candidate", F.transform(F.array_compact(near), lambda w: F.lower(F.substring(w, 1, 40))).alias("near")
     )
-    found = words.select("doc_id", "words", F.explode(places).alias("c"))
-    near = F.array_compact(F.array(*[F.get("words", F.col("c.place") + k) for k in (-3, -2, -1, 1)]))
-    return found.select("doc_id", "c.place", "c.candidate", F.transform(near, lambda w: F.lower(F.substring(w, 1, 40))).alias("near"))
 
 
 def frequent_words(docs: DataFrame, min_count: int = 20, text: str = "text") -> DataFrame:

@@ -34,3 +34,13 @@ def test_candidates_of_odd_texts(documents, odd_texts):
     assert find_candidates(documents(odd_texts)).collect() == []
     row = find_candidates(documents([None, 'x "0123456789abcdef".'])).first()
     assert (row.place, row.candidate, row.near) == (1, "0123456789abcdef", ["x"])
+
+
+def test_every_candidate_of_a_word(documents):
+    """All keys are made up for the test."""
+    a, b = "a8f5f167f44f4964e6c998de", "b7c1d0e2f3a495867768594a"
+    rows = find_candidates(documents([
+        f'client_secret="{a}"', f'{{"access_token":"{a}","commit":"{b}"}}', f"{a},{b}", "averylongwordwithoutdigits,1",
+    ])).orderBy("doc_id", "candidate").collect()
+    assert [(r.doc_id, r.candidate) for r in rows] == [(10, a), (13, a), (13, b), (16, a), (16, b)]
+    assert [r.near for r in rows[:3]] == [["client_secret"], ["access_token"], ["commit"]]
