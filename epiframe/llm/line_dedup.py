@@ -102,17 +102,17 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
     ).select("doc_id", "line_no").distinct()
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Places (``doc_id``, ``line_no``) of lines that nearly repeat an earlier line.
 
     Lines are ordered by document id and place.  A line counts as repeated if any
     earlier line, removed itself or not, reaches the Jaccard similarity of their
-    distinct words.  Lines with fewer than ``min_words`` distinct words are
-    left alone.  Words are compared by 56 bits of their hash.
+    distinct words.  Short lines count like long ones; lines without a word
+    are never repeated.  Words are compared by 56 bits of their hash.
     """
     lines = _lines(docs)
     lines = stored(lines.withColumn("words", _ranked(F.col("words"), _rarity(docs))), "line-words")
-    lines = lines.where(F.size("words") >= min_words)
+    lines = lines.where(F.size("words") > 0)
     order = F.struct("doc_id", "line_no")
     n = F.size("words")
     prefix = n - F.ceil(n * F.lit(similarity) - F.lit(1e-9)).cast("int") + 1
@@ -131,7 +131,9 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5)
     equal = F.col("first").isNotNull() & (F.col("first") != order)
     marked = stored(marked.select("doc_id", "line_no", "size", *BITMAPS, "rare", equal.alias("equal")), "marked-lines")
     same = marked.where("equal").select("doc_id", "line_no")
-    index = marked.where("NOT equal").select("doc_id", "line_no", "size", *BITMAPS, F.posexplode("rare").alias("at", "word"))
+    # A smaller set reaches the similarity with its equals only: one word more or less is already too much.
+    joinable = F.col("size") >= (F.col("size") + 1) * F.lit(similarity) - F.lit(1e-9)
+    index = marked.where(~F.col("equal") & joinable).select("doc_id", "line_no", "size", *BITMAPS, F.posexplode("rare").alias("at", "word"))
     index = index.where(F.col("word") >= RARITY_STEP)
 
     entry = [F.col("size").alias("e_size"), F.col("at").alias("e_at"), *[F.col(b).alias(f"e_{b}") for b in BITMAPS]]
@@ -150,14 +152,14 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5)
     return same.union(settled).union(_verified(left, lines, similarity)).distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Documents without the lines that nearly repeat an earlier one.
 
     Adds ``clean_text`` and ``n_removed``.  Null text stays null and texts with
     nothing to remove are unchanged; rows that share an id and a text lose the
     same lines; extra columns pass through.
     """
-    gone = repeated_lines(docs, similarity, min_words).groupBy(F.col("doc_id").alias("_doc"))
+    gone = repeated_lines(docs, similarity).groupBy(F.col("doc_id").alias("_doc"))
     gone = gone.agg(F.collect_set("line_no").alias("_gone"))
     docs = docs.drop("clean_text", "n_removed")
     joined = docs.join(gone, docs["doc_id"] == gone["_doc"], "left")

@@ -3,7 +3,7 @@ import random
 from epiframe.llm.line_dedup import drop_repeated_lines
 
 
-def plain(rows, similarity=0.8, least=5):
+def plain(rows, similarity=0.8):
     """Compare every line with every earlier one."""
     earlier, out = [], {}
     for doc_id, text in sorted(rows):
@@ -13,7 +13,7 @@ def plain(rows, similarity=0.8, least=5):
         kept = []
         for line in text.split("\n"):
             words = frozenset(line.replace("\xa0", "_").split())
-            if len(words) < least:
+            if not words:
                 kept.append(line)
                 continue
             if not any(len(words & e) >= similarity * len(words | e) - 1e-9 for e in earlier):
@@ -42,5 +42,12 @@ def test_lines_match_brute_force(documents, odd_texts):
     assert got == want
 
 
+def test_short_lines_and_text_without_spaces(documents):
+    paragraph = "同じ段落が何度も現れる。" * 20
+    docs = documents([f"yes\n{paragraph}\n\none two three four", f"{paragraph}\n\nno\nyes", "four three two one zero"])
+    got = {r.doc_id: r.clean_text for r in drop_repeated_lines(docs).collect()}
+    assert got == {10: f"yes\n{paragraph}\n\none two three four", 13: "\nno", 16: ""}
+
+
 def test_empty_table(documents):
     assert drop_repeated_lines(documents(["x"]).limit(0)).collect() == []
