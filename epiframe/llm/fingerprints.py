@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import hashlib
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Least, wanted and largest bytes in a chunk.
@@ -72,6 +72,16 @@ def containment(part: dict[str, int], whole: dict[str, int]) -> float:
     return sum(part[d] for d in part.keys() & whole.keys()) / sum(part.values())
 
 
+def _range_of(heads: np.ndarray) -> Callable[[str], Column]:
+    """Number of the range an id falls in, by the sorted first ids of the ranges; -1 before the first."""
+
+    @F.pandas_udf("int")
+    def range_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(heads, ids.to_numpy(np.int64), "right") - 1)
+
+    return range_of
+
+
 def with_next_document(docs: DataFrame) -> DataFrame:
     """Deal documents out in ranges of ids, each followed by the first document of the next range.
 
@@ -81,18 +91,16 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     """
     n = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.approxQuantile("doc_id", [k / n for k in range(n)], 0.25 / n) if n > 1 else []
-    least = docs.agg(F.min("doc_id")).first()[0]
-    heads = np.array(sorted({int(c) for c in cuts} | ({least} if least is not None else set())), np.int64)
-
-    @F.pandas_udf("int")
-    def range_of(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(heads, ids.to_numpy(np.int64), "right") - 1)
+    # Cuts are doubles, which round large ids, so each range starts at its least id instead.
+    cuts = np.array(sorted({min(int(c), 2**63 - 1) for c in cuts}), np.int64)
+    least = docs.groupBy(_range_of(cuts)("doc_id")).agg(F.min("doc_id")).collect()
+    heads = np.array(sorted(r[1] for r in least), np.int64)
 
     @F.pandas_udf("boolean")
     def is_head(ids: pd.Series) -> pd.Series:
         return pd.Series(np.isin(ids.to_numpy(np.int64), heads))
 
-    placed = docs.select("doc_id", "text", range_of("doc_id").alias("r"), is_head("doc_id").alias("head"))
+    placed = docs.select("doc_id", "text", _range_of(heads)("doc_id").alias("r"), is_head("doc_id").alias("head"))
     own = F.struct(F.col("r").alias("range"), F.lit(False).alias("is_next"))
     before = F.struct(F.pmod(F.col("r") - 1, F.lit(max(1, len(heads)))).alias("range"), F.lit(True).alias("is_next"))
     places = F.when(F.col("head"), F.array(own, before)).otherwise(F.array(own))

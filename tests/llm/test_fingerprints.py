@@ -39,3 +39,9 @@ def test_few_or_no_rows(documents):
     assert fingerprint_documents(documents(["x"]).limit(0)).collect() == []
     only = fingerprint_documents(documents(["one document " * 40])).collect()
     assert len(only) == 1 and only[0].near_next == 1.0
+
+
+def test_ids_that_doubles_cannot_hold(spark):
+    ids = [s * (2**62 + 12_345_677 * k + 1) for k in range(100) for s in (-1, 1)] + [2**63 - 1, -(2**63)]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
+    assert sorted(r.doc_id for r in fingerprint_documents(docs).collect()) == sorted(ids)
