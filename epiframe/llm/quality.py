@@ -16,6 +16,22 @@ from epiframe.llm.common import WORD_GAP, words_of
 
 #: A mark that ends a sentence, with closing quotes or brackets, before white space or the end of the line.
 SENTENCE_END = r"""[.!?。！？…]["'”’»)\]]*(?:\s|$)"""
+#: The same for other scripts: Unicode's Sentence_Terminal characters and the Tibetan shads.  Thai and Lao part sentences
+#: by a space alone, so a letter of theirs before one will do.  The look ahead spares most characters the long list.
+OTHER_SENTENCE_END = (
+    r"(?=[^\x00-\u0588])(?:["
+    r"\u0589\u061D-\u061F\u06D4\u0700-\u0702\u07F9\u0837\u0839\u083D\u083E\u0964\u0965\u0F0D-\u0F11\u0F14"
+    r"\u104A\u104B\u1362\u1367\u1368\u166E\u1735\u1736\u17D4\u17D5\u1803\u1809\u1944\u1945\u1AA8-\u1AAB\u1B5A\u1B5B"
+    r"\u1B5E\u1B5F\u1B7D\u1B7E\u1C3B\u1C3C\u1C7E\u1C7F\u203C\u203D\u2047-\u2049\u2E2E\u2E3C\u2E53\u2E54"
+    r"\u3002\uA4FF\uA60E\uA60F\uA6F3\uA6F7\uA876\uA877\uA8CE\uA8CF\uA92F\uA9C8\uA9C9\uAA5D-\uAA5F"
+    r"\uAAF0\uAAF1\uABEB\uFE52\uFE56\uFE57\uFF01\uFF0E\uFF1F\uFF61\x{10A56}\x{10A57}\x{10F55}-\x{10F59}"
+    r"\x{10F86}-\x{10F89}\x{11047}\x{11048}\x{110BE}-\x{110C1}\x{11141}-\x{11143}\x{111C5}\x{111C6}"
+    r"\x{111CD}\x{111DE}\x{111DF}\x{11238}\x{11239}\x{1123B}\x{1123C}\x{112A9}\x{1144B}\x{1144C}"
+    r"\x{115C2}\x{115C3}\x{115C9}-\x{115D7}\x{11641}\x{11642}\x{1173C}-\x{1173E}\x{11944}\x{11946}"
+    r"\x{11A42}\x{11A43}\x{11A9B}\x{11A9C}\x{11C41}\x{11C42}\x{11EF7}\x{11EF8}\x{16A6E}\x{16A6F}\x{16AF5}"
+    r"\x{16B37}\x{16B38}\x{16B44}\x{16E98}\x{1BC9F}\x{1DA88}"
+    r"""]["'”’»)\]」』）]*|[\p{IsThai}\p{IsLao}])(?:\s|$)"""
+)
 #: Words that carry doubled exclamation marks or runs of symbols.
 NOISY_WORD = r"[!?]{2,}(?=\s|$)|[#*$%&@~^=+]{2,}(?=\s|$)"
 #: Separators between the entries of a menu or breadcrumb.
@@ -34,10 +50,11 @@ PER_SEPARATOR, PER_NOISY_WORD, BOILERPLATE_LENGTH = 30, 25, 250
 def _failed_rule(line: Column) -> Column:
     """Name of the first rule a line fails; null for a good or blank line."""
     size = F.length(line)
+    ends_sentence = line.rlike(SENTENCE_END) | line.rlike(OTHER_SENTENCE_END)
     return (
         F.when(~line.rlike(r"[^\x20\x09-\x0D]"), F.lit(None))
         .when(F.regexp_count(line, F.lit(SEPARATOR)) * PER_SEPARATOR > size, "navigation")
-        .when(~line.rlike(SENTENCE_END) | (F.regexp_count(line, F.lit(NOISY_WORD)) * PER_NOISY_WORD > size), "punctuation")
+        .when(~ends_sentence | (F.regexp_count(line, F.lit(NOISY_WORD)) * PER_NOISY_WORD > size), "punctuation")
         .when((size <= BOILERPLATE_LENGTH) & line.rlike(BOILERPLATE), "boilerplate")
     )
 

@@ -40,5 +40,20 @@ def test_failing_lines_go_and_documents_that_lose_much_are_rejected(documents):
     assert not rows[16].kept and not rows[19].kept and not rows[22].kept
 
 
+def test_clean_prose_of_every_script_is_kept(documents):
+    """Made-up prose of 60 different words in every script, six to a sentence and a line."""
+    scripts = {
+        "Hindi": ("कखगघचछजझ", "।"), "Bengali": ("কখগঘচছজঝ", "।"), "Urdu": ("ابپتجچحخ", "۔"), "Armenian": ("աբգդեզէը", "։"),
+        "Amharic": ("ሀለሐመሠረሰሸ", "።"), "Burmese": ("ကခဂဃငစဆဇ", "။"), "Khmer": ("កខគឃងចឆជ", "។"), "Tibetan": ("ཀཁགངཅཆཇཉ", "།"),
+        "Thai": ("กขคงจฉชซ", ""), "Lao": ("ກຂຄງຈສຊຍ", ""), "Japanese": ("あいうえおかきく", "。」"), "Santali": ("ᱚᱛᱜᱝᱞᱟᱠᱡ", "᱾"),
+    }
+    texts = []
+    for letters, mark in scripts.values():
+        words = [letters[k // 8] + letters[k % 8] + letters[0] for k in range(60)]
+        texts.append("\n".join(" ".join(words[k : k + 6]) + mark for k in range(0, 60, 6)))
+    rows = sorted(clean_lines(documents(texts)).collect(), key=lambda r: r.doc_id)
+    assert [name for name, r in zip(scripts, rows, strict=True) if not r.kept or r.clean_text != r.text] == []
+
+
 def test_empty_table(documents):
     assert clean_lines(documents(["x"]).limit(0)).collect() == []
