@@ -1,7 +1,8 @@
 """Find secrets in texts and remove false positives with a random forest.
 
 Candidates are long runs of the characters of keys and tokens with a digit among
-them.  Most are harmless: checksums, paths, numbers, addresses.  A random
+them, and whatever is assigned to a name like ``password``.  Most are harmless:
+checksums, paths, numbers, addresses.  A random
 forest trained on labelled findings tells them apart by length, character
 transitions, how much of the candidate dictionary words cover, path marks and
 the neighbouring words.
@@ -20,7 +21,17 @@ from epiframe.llm.common import attach, stored, words_of
 
 #: A run of at least twelve characters of keys, tokens and passwords, one of them a digit.  It is tried at its start only.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=.:@~%!$-])(?=[A-Za-z+/_=.:@~%!$-]*+[0-9])[A-Za-z0-9+/_=.:@~%!$-]{12,}+"
-SECRET_WORD = r"(?i)secret|token|passw|pwd|api.?key|access.?key|private|auth|credential|bearer"
+SECRET_WORD = r"(?i)secret|token|passw|passphrase|pwd|api.?key|access.?key|private|auth|credential|bearer"
+#: A name with a secret word, an assignment mark and (group 1) the value: quoted, or unbroken up to the next name.
+#: Quotes may be escaped, as in JSON inside a string.  The counts keep the time for odd texts in proportion to their length.
+ASSIGNMENT = (
+    rf"(?i)(?<![\w.-])[\w.-]*?(?:{SECRET_WORD[4:]})[\w.-]{{0,60}}+[\\\"'`\])]{{0,3}}+[ \t]{{0,9}}+(?::=|=>|={{1,3}}|:)[ \t]{{0,9}}+"
+    r"(?:(?:bearer|basic|digest)[ \t]{1,9}+)?"
+    r"""(\\"[^"\\\n]{1,4096}+\\"|"(?!")[^"\\\n]{0,4096}+(?:\\.[^"\\\n]{0,4096}+){0,200}+"|'(?!')[^'\\\n]{0,4096}+(?:\\.[^'\\\n]{0,4096}+){0,200}+'"""
+    r"""|(?:[^\s"'`,;&\\)}\]]{1,4096}+|["'`,;&\\)}\]](?=[\p{L}\p{N}!?#$%*@^])(?![\w.-]{1,60}+\\?["']?[ \t]{0,9}[=:])){1,200}+)"""
+)
+#: How a word starts that goes on with the next field of a record.
+NEXT_FIELD = r"""^["'`]?[,;&]"""
 HARMLESS_WORD = r"(?i)commit|sha\d*|md5|hash|checksum|digest|revision|uuid|version|order|invoice|file|path"
 NUMBERS = [
     "length", "transitions", "digit_share", "distinct_share", "dictionary_share",
@@ -28,34 +39,50 @@ NUMBERS = [
 ]
 
 
+def _words(text: Column) -> Column:
+    """The words of a text in order; an assignment to a secret name is one word, even if its value holds spaces."""
+    parts = F.zip_with(
+        F.split(text, ASSIGNMENT, -1),
+        F.regexp_extract_all(text, F.lit(ASSIGNMENT), F.lit(0)),
+        lambda plain, assigned: F.concat(words_of(plain), F.array_compact(F.array(assigned))),
+    )
+    return F.when(text.rlike(ASSIGNMENT), F.flatten(parts)).otherwise(words_of(text))
+
+
 def _candidates(word: Column) -> Column:
     """All candidates in a word, each with ``lead``, the name or word that stands before it in there."""
+    value = F.regexp_replace(F.regexp_extract(word, "^" + ASSIGNMENT, 1), r"""^\\?["']|\\?["']$""", "")
+    assigned = F.array(F.struct(value.alias("candidate"), F.regexp_extract(word, r"^[\w.-]+", 0).alias("lead")))
     lead = lambda before: F.regexp_extract(F.substring(before, -40, 40), r"([\p{L}\p{N}_-]+)[^\p{L}\p{N}_-]*$", 1)
     found = F.zip_with(
         F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0)),
         F.split(word, CANDIDATE, -1),
         lambda c, before: F.struct(c.alias("candidate"), lead(before).alias("lead")),
     )
-    return F.filter(found, lambda x: x["candidate"].isNotNull())
+    return F.when(word.rlike("^" + ASSIGNMENT), assigned).otherwise(F.filter(found, lambda x: x["candidate"].isNotNull()))
 
 
 def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     """Every candidate of the whole texts: ``doc_id``, ``place`` (number of the word), ``candidate`` and ``near``.
 
-    ``near`` has up to three words before, what leads to the candidate inside its own word, and one word after.
+    ``near`` has up to three words before, what leads to the candidate inside its own word, and one word after, as far as
+    they have letters or digits and belong to the same field.
     """
-    words = docs.select("doc_id", words_of(F.col(text)).alias("words"))
+    words = docs.select("doc_id", _words(F.col(text)).alias("words"))
     places = F.filter(
         F.transform("words", lambda w, i: F.struct(i.alias("place"), _candidates(w).alias("found"))),
         lambda x: F.size(x["found"]) > 0,
     )
     found = words.select("doc_id", "words", F.explode(places).alias("at"))
-    near = [F.get("words", F.col("at.place") + k) for k in (-3, -2, -1, 1)]
+    near = [F.get("words", F.col("at.place") + k) for k in (-3, -2, -1, 0, 1)]
     found = found.select("doc_id", "at.place", F.array(*near).alias("words"), F.explode("at.found").alias("c"))
-    near = F.array(*[F.get("words", F.lit(k)) for k in range(3)], F.nullif(F.col("c.lead"), F.lit("")), F.get("words", F.lit(3)))
-    return found.select(
-        "doc_id", "place", "c.candidate", F.transform(F.array_compact(near), lambda w: F.lower(F.substring(w, 1, 40))).alias("near")
+    before, own, after = F.slice("words", 1, 3), F.get("words", F.lit(3)), F.get("words", F.lit(4))
+    near = F.concat(
+        F.when(own.rlike(NEXT_FIELD), F.slice("words", 1, 0)).otherwise(before),
+        F.array(F.col("c.lead"), F.when(~after.rlike(NEXT_FIELD), after)),
     )
+    near = F.transform(F.filter(near, lambda w: w.rlike(r"[\p{L}\p{N}]")), lambda w: F.lower(F.substring(w, 1, 40)))
+    return found.select("doc_id", "place", "c.candidate", near.alias("near"))
 
 
 def frequent_words(docs: DataFrame, min_count: int = 20, text: str = "text") -> DataFrame:

@@ -44,3 +44,21 @@ def test_every_candidate_of_a_word(documents):
     ])).orderBy("doc_id", "candidate").collect()
     assert [(r.doc_id, r.candidate) for r in rows] == [(10, a), (13, a), (13, b), (16, a), (16, b)]
     assert [r.near for r in rows[:3]] == [["client_secret"], ["access_token"], ["commit"]]
+
+
+def test_values_assigned_to_secret_names(documents):
+    """All passwords and keys are made up for the test."""
+    cases = {
+        'set password="Tr0ub4dor&3" now': ["Tr0ub4dor&3"],
+        "db_password = 'correct horse battery staple'": ["correct horse battery staple"],
+        "passphrase: letmein": ["letmein"],
+        'a=1&token=abc&user=x&client_secret=de&f': ["abc", "de&f"],
+        '{"password":"x\\"y","api_key":"k1"}': ['x\\"y', "k1"],
+        '"{\\"password\\":\\"x y\\"}"': ["x y"],
+        "Authorization: Bearer abc": ["abc"],
+        'password="" and password: ': [],
+        'password="open': ["open"],
+    }
+    rows = find_candidates(documents(list(cases))).orderBy("doc_id", "place").collect()
+    got = [[r.candidate for r in rows if r.doc_id == 10 + 3 * k] for k in range(len(cases))]
+    assert got == list(cases.values())
