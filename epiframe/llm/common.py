@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +47,9 @@ def attach(rows: DataFrame, table: DataFrame, key: str, spread_by: str, size: st
     hot = table.where(F.col(size) * 1000 > total.scalar()).select(
         F.col(key).alias("_hot_key"), F.struct(*values).alias("_hot")
     )
-    rest = table.select(F.col(key).alias("_key"), F.lit(0).alias("_lane"), F.struct(*values).alias("_rest"))
+    # The lane must not be the same for every key: Spark leaves a constant out of the join keys.
+    own_lane = F.when(F.col(size) * 1000 > total.scalar(), -1).otherwise(0)
+    rest = table.select(F.col(key).alias("_key"), own_lane.alias("_lane"), F.struct(*values).alias("_rest"))
     lane = F.when(F.col("_hot").isNull() & F.col(key).isNotNull(), 0).otherwise(
         1 + F.pmod(F.xxhash64(spread_by), F.lit(9973)).cast("int")
     )
@@ -54,3 +57,27 @@ def attach(rows: DataFrame, table: DataFrame, key: str, spread_by: str, size: st
     joined = joined.join(rest, (F.col(key) == F.col("_key")) & (F.col("_row_lane") == F.col("_lane")), "left")
     value = F.coalesce("_hot", "_rest")
     return joined.select(*[F.col(f"`{c}`") for c in rows.columns], *[value[c].alias(c) for c in values])
+
+
+#: Slots of a key filter: four megabytes, whatever the number of keys.
+FILTER_SLOTS = 1 << 25
+
+
+def key_filter(keys: DataFrame, key: str) -> np.ndarray:
+    """A fixed-size filter of a column of 64-bit keys, one bit for each slot ``key mod FILTER_SLOTS``.
+
+    It passes all keys of the table and a few others, so use it to move fewer
+    rows, never to decide.  The more keys, the more it passes.
+    """
+    slot = F.pmod(F.col(key), F.lit(FILTER_SLOTS)) + 1
+    part = keys.groupBy(F.bitmap_bucket_number(slot)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)))
+    bits = np.zeros((FILTER_SLOTS // 32768, 4096), np.uint8)
+    for number, found in part.collect():
+        bits[number - 1] = np.frombuffer(found, np.uint8)
+    return bits.reshape(-1)
+
+
+def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which 64-bit keys a key filter lets through."""
+    slots = keys.astype(np.int64, copy=False) & np.int64(FILTER_SLOTS - 1)
+    return (bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm import bpe, fingerprints, html_text, language, line_dedup, mixing, quality, simhash, warc
+from epiframe.llm import bpe, fingerprints, html_text, language, line_dedup, minhash, mixing, phrases, quality, simhash, warc
 from epiframe.llm.common import read_table
 
 
@@ -74,3 +74,13 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest fixed phrases of each language."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document among those with nearly the same five-word shingles."""
+    return minhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
