@@ -15,7 +15,7 @@ Pairs meet by hash in fixed-size filters; all reported counts are exact.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from epiframe.llm.bpe import portions
 from epiframe.llm.common import attach, key_filter, passes, stored
 
 LONGEST = 5
-#: Distinct entries that a task counts before it hands them on, and words whose codes it remembers.
+#: Distinct entries that a task counts before it hands them on; it remembers the codes of four times as many words.
 HELD = 1 << 19
 #: Stands between two pieces; no UTF-8 text has this byte.
 END = b"\xff"
@@ -51,7 +51,7 @@ def _texts_by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[str]]]
             yield lang, run
 
 
-def _counted(docs: DataFrame, entries: Callable[[str, list[bytes]], Iterator[bytes]]) -> DataFrame:
+def _counted(docs: DataFrame, entries: Callable[[str, list[bytes]], Iterable[bytes]]) -> DataFrame:
     """Count what ``entries`` finds in the words of each language: ``lang``, ``phrase`` and ``n``."""
     schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 
@@ -65,6 +65,7 @@ def _counted(docs: DataFrame, entries: Callable[[str, list[bytes]], Iterator[byt
         for batch in batches:
             for lang, texts in _texts_by_language(batch):
                 counts[lang].update(entries(lang, piece_words("\n".join(texts))))
+                counts[lang].pop(END, None)
                 if sum(map(len, counts.values())) > HELD:
                     yield from emit(counts)
                     counts.clear()
@@ -75,50 +76,48 @@ def _counted(docs: DataFrame, entries: Callable[[str, list[bytes]], Iterator[byt
 
 
 class WordCodes(dict):
-    """64-bit codes of one language's words; 0 for rare ones and for piece ends."""
+    """64-bit codes of one language's words, the same that Spark's ``xxhash64(lang, word)`` gives."""
 
-    def __init__(self, lang: str, frequent: np.ndarray):
-        super().__init__()
-        self.seed, self.frequent = xxhash.xxh64_intdigest(lang.encode(), 42), frequent
+    def __init__(self, lang: str):
+        super().__init__({END: 0})
+        self.seed = xxhash.xxh64_intdigest(lang.encode(), 42)
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > HELD:
-            self.clear()
         code = xxhash.xxh64_intdigest(word, self.seed)
-        known = word != END and passes(self.frequent, np.array([code], np.uint64).view(np.int64))[0]
-        self[word] = code if known else 0
-        return self[word]
+        if len(self) < 4 * HELD:
+            self[word] = code
+        return code
 
-    def pairs(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Codes of all neighbouring words, and which of them are two frequent words."""
+    def pairs(self, words: list[bytes], frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """40-bit codes of all neighbouring words, and which of them are two frequent words."""
         codes = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        known = passes(frequent, codes.view(np.int64)) & (codes != 0)
         first, second = codes[:-1], codes[1:]
         mixed = (first ^ (first >> np.uint64(29))) * _PAIR + second
-        return ((mixed ^ (mixed >> np.uint64(32))) * _PAIR).view(np.int64), (first != 0) & (second != 0)
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * _PAIR
+        return (mixed >> np.uint64(24)).view(np.int64), known[:-1] & known[1:]
 
 
 def _pair_counts(docs: DataFrame, frequent_words: np.ndarray) -> DataFrame:
     """Occurrences ``n`` of each ``pair`` of neighbouring frequent words, by the code of the pair."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent_words)
 
-    def merged(held: list[list[np.ndarray]]) -> list[np.ndarray]:
-        pairs, at = np.unique(np.concatenate([p for p, _ in held]), return_inverse=True)
-        return [pairs, np.bincount(at, np.concatenate([n for _, n in held]), len(pairs)).astype(np.int64)]
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch(list(np.unique(np.concatenate(held), return_counts=True)), ["pair", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, WordCodes] = {}
-        held: list[list[np.ndarray]] = []
+        held: list[np.ndarray] = []
         for batch in batches:
             for lang, texts in _texts_by_language(batch):
-                codes = known.setdefault(lang, WordCodes(lang, shared.value))
-                pairs, both = codes.pairs(piece_words("\n".join(texts)))
-                held.append(list(np.unique(pairs[both], return_counts=True)))
-                if sum(len(p) for p, _ in held) > 4 * HELD:
-                    held = [merged(held)]
-                    if len(held[0][0]) > 2 * HELD:
-                        yield pa.record_batch(held.pop(), ["pair", "n"])
+                codes = known.setdefault(lang, WordCodes(lang))
+                pairs, both = codes.pairs(piece_words("\n".join(texts)), shared.value)
+                held.append(pairs[both])
+                if sum(map(len, held)) > 8 * HELD:
+                    yield counted(held)
+                    held.clear()
         if held:
-            yield pa.record_batch(merged(held), ["pair", "n"])
+            yield counted(held)
 
     return docs.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
@@ -130,8 +129,7 @@ def _edges(docs: DataFrame, frequent_words: np.ndarray, frequent_pairs: np.ndarr
     known: dict[str, WordCodes] = {}
 
     def edges(lang: str, words: list[bytes]) -> Iterator[bytes]:
-        codes = known.setdefault(lang, WordCodes(lang, words_shared.value))
-        pairs, both = codes.pairs(words)
+        pairs, both = known.setdefault(lang, WordCodes(lang)).pairs(words, words_shared.value)
         joined = np.zeros(len(words) + LONGEST, bool)
         joined[: len(pairs)] = both & passes(pairs_shared.value, pairs)
         ends, going = np.arange(len(words)) + 1, np.ones(len(words), bool)
@@ -154,7 +152,7 @@ def phrase_counts(docs: DataFrame, min_count: int = 100) -> tuple[DataFrame, Dat
     Both have ``lang``, ``phrase`` and ``n``.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    words = stored(_counted(docs, lambda _, words: (w for w in words if w != END)), "word-counts")
+    words = stored(_counted(docs, lambda _, words: words), "word-counts")
     frequent = key_filter(words.where(F.col("n") >= min_count).select(F.xxhash64("lang", "phrase").alias("word")), "word")
     pairs = key_filter(_pair_counts(docs, frequent).where(F.col("n") >= min_count), "pair")
     edges = stored(_edges(docs, frequent, pairs).withColumn("k", F.expr(N_WORDS)), "phrase-edges")
