@@ -29,10 +29,11 @@ def feed_records(pages: DataFrame) -> DataFrame:
     return pages.select("fetch_id", "page_id", F.explode("records").alias("r"))
 
 
-def flatten_records(records: DataFrame) -> DataFrame:
-    """Map feed field names to case column names; text unchanged, update date parsed."""
+def flatten_records(records: DataFrame, *keep: str) -> DataFrame:
+    """Map feed field names to case column names; text unchanged, update date parsed; columns ``keep`` come first."""
     upd = F.col("r.fields.fecha_actualizacion")
     return records.select(
+        *keep,
         "fetch_id",
         F.col("r.recordid").alias("recordid"),
         F.col("r.record_timestamp").alias("record_timestamp"),

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.schema import API_PAGE_SCHEMA, CASE_SCHEMA, MODEL_SPEC_SCHEMA, SUBJECT_SCHEMA
 
+#: What the CSV reader takes a value between two commas for; an empty text in quotes must not equal it.
+NOTHING = "\x00"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -49,7 +52,8 @@ def read_case_extract_csv(spark: SparkSession, path: str | list[str]) -> DataFra
     """Read landed case extract files (CSV with header, UTF-8) with the declared schema.
 
     Text is kept byte for byte: no trimming and no null-value substitution
-    beyond empty fields; a quote inside a quoted field is doubled.  A header
+    beyond empty fields; a quote inside a quoted field is doubled, and a quoted
+    field may hold line ends, so each file is read as a whole by one task.  A header
     that differs from the schema in names or order raises an error.
     """
     return (
@@ -59,6 +63,9 @@ def read_case_extract_csv(spark: SparkSession, path: str | list[str]) -> DataFra
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("escape", '"')
+        .option("multiLine", "true")
+        .option("lineSep", "\n")
+        .option("nullValue", NOTHING)
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")

@@ -15,7 +15,8 @@ from epiframe.__main__ import main
 from epiframe.operators import curves
 from epiframe.plans import training
 from epiframe.sources.feed import ingest_pages
-from epiframe.sources.tables import read_api_pages, read_api_pages_json
+from epiframe.sources.history import load_case_extract, read_history
+from epiframe.sources.tables import read_api_pages, read_api_pages_json, read_case_records, write_case_extract_csv
 
 
 def test_chisq_job_from_the_command_line(spark, sf0001, capsys):
@@ -54,3 +55,15 @@ def test_feed_pages_round_trip_through_json(spark, sf001):
     one = read_api_pages_json(spark, single)
     assert one.count() == 1 and ingest_pages(one).count() == 0
     assert ingest_pages(one).columns == ingest_pages(pages).columns
+
+
+def test_extract_keeps_any_text(spark, sf0001):
+    """Quotes, commas, line ends, blanks and empty texts survive landing and loading; the texts are made up."""
+    root = tempfile.mkdtemp(prefix="extract-")
+    texts = F.array(*[F.lit(t) for t in ('A "B" C, D', "two\nlines", " \t", "", "\\", '"', "null", "ends \\")], F.lit(None))
+    odd = read_case_records(spark, sf0001).limit(90).withColumn("municipality", F.get(texts, F.pmod("case_id", F.lit(9)).cast("int")))
+    rows = spark.createDataFrame(odd.collect(), odd.schema)
+    write_case_extract_csv(rows, f"{root}/landed")
+    load_case_extract(spark, f"{root}/landed", f"{root}/history")
+    key = lambda df: sorted(map(str, df.collect()))
+    assert key(read_history(spark, f"{root}/history")) == key(rows)
