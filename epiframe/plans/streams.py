@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.session import run_folder
+from epiframe.sources import current
 from epiframe.sources.tables import table_path
 from epiframe.streaming import cases, feed
 
@@ -34,13 +35,13 @@ def stream_case_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream_current_cases")
     cases.stream_current_cases(spark, _source(data_dir, "case_records"), f"{folder}/current", f"{folder}/checkpoint")
-    return cases.read_current_cases(spark, f"{folder}/current")
+    return current.read_current(spark, f"{folder}/current")
 
 
 def stream_daily_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream_daily_state_counts")
-    cases.stream_daily_state_counts(spark, _source(data_dir, "case_records"), f"{folder}/deltas", f"{folder}/checkpoint")
-    return cases.read_daily_state_counts(spark, f"{folder}/deltas")
+    cases.stream_current_cases(spark, _source(data_dir, "case_records"), f"{folder}/current", f"{folder}/checkpoint")
+    return cases.read_daily_state_counts(spark, f"{folder}/current")
 
 
 def stream_windowed_admissions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ set of version timestamps takes the union.  So merging an extract twice
 changes nothing, an older version delivered late never replaces a newer one,
 and merging several extracts at once equals merging them one by one.
 
-A run merges the extract days that no snapshot holds yet into the previous
-snapshot and writes a new one with the list of days it holds (committed with
-Spark's job commit).  A stopped run leaves no new snapshot, so the next run
-starts from the same days.
+Cases are dealt into hash buckets of ``case_id``.  A run merges the extract days
+that no snapshot holds yet: it reads and rewrites only the buckets with cases of these
+days, and its snapshot is a list that names, for each bucket, the run whose files are current.
+The list is committed last, so a stopped run leaves no new snapshot and the
+next one starts from the same days.  Readers of an older snapshot keep its files.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.schema import VERSION_COLUMNS
+from epiframe.schema import CASE_SCHEMA, VERSION_COLUMNS
 
 PAYLOAD = [c for c in VERSION_COLUMNS if c not in ("case_id", "updated_at")]
+#: Buckets of a new table; a table keeps the number it was made with.
+BUCKETS = 32
 SNAPSHOT_PREFIX = "snapshot="
 DAYS_PREFIX = "days="
 
@@ -107,22 +110,54 @@ def remerge_extract(spark: SparkSession, cases: DataFrame, table_path: str, day:
     _write_snapshot(spark, cases, table_path, [day], sorted({*merged_days(spark, table_path), day}))
 
 
+def bucket_runs(spark: SparkSession, table_path: str) -> dict[int, int]:
+    """For every bucket of the latest snapshot, the run whose files are current (0: still empty)."""
+    done = snapshots(spark, table_path)
+    if not done:
+        return {}
+    listed = spark.read.schema("bucket int, run int").parquet(f"{table_path}/{SNAPSHOT_PREFIX}{done[-1]}")
+    return {r["bucket"]: r["run"] for r in listed.collect()}
+
+
+def _bucket_paths(table_path: str, runs: dict[int, int], buckets: set[int]) -> list[str]:
+    return [f"{table_path}/run={runs[b]}/bucket={b}" for b in sorted(buckets) if runs.get(b)]
+
+
 def _write_snapshot(
     spark: SparkSession, cases: DataFrame, table_path: str, new: list[dt.date], held: list[dt.date]
 ) -> None:
+    merge_cases(spark, cases.where(F.col("extract_date").isin(new)), table_path, held)
+
+
+def merge_cases(
+    spark: SparkSession, cases: DataFrame, table_path: str, held: list[dt.date] | None = None, buckets: int = BUCKETS
+) -> None:
+    """Merge case rows into the table; merging the same rows again changes nothing.
+
+    ``held`` lists the extract days that the table holds afterwards; by default those it held before.
+    """
     done = snapshots(spark, table_path)
-    state = extract_state(cases.where(F.col("extract_date").isin(new)))
-    if done:
-        state = merge_states(spark.read.parquet(f"{table_path}/{SNAPSHOT_PREFIX}{done[-1]}"), state)
+    runs = bucket_runs(spark, table_path) or dict.fromkeys(range(buckets), 0)
+    bucket = F.pmod(F.xxhash64("case_id"), F.lit(len(runs))).cast("int").alias("bucket")
+    touched = {r["bucket"] for r in cases.select(bucket).distinct().collect()}
+    state = extract_state(cases)
+    before = _bucket_paths(table_path, runs, touched)
+    if before:
+        state = merge_states(spark.read.schema(state.schema).parquet(*before), state)
     number = done[-1] + 1 if done else 1
-    days = spark.createDataFrame([(d,) for d in held], "extract_date date")
-    days.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/{DAYS_PREFIX}{number}")
-    state.write.mode("overwrite").parquet(f"{table_path}/{SNAPSHOT_PREFIX}{number}")
+    days = [(d,) for d in (merged_days(spark, table_path) if held is None else held)]
+    state.select("*", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table_path}/run={number}")
+    spark.createDataFrame(days, "extract_date date").coalesce(1).write.mode("overwrite").parquet(f"{table_path}/{DAYS_PREFIX}{number}")
+    listed = spark.createDataFrame([(b, number if b in touched else run) for b, run in runs.items()], "bucket int, run int")
+    listed.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/{SNAPSHOT_PREFIX}{number}")
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     """The current table of the latest snapshot, one row per case."""
-    state = spark.read.parquet(f"{table_path}/{SNAPSHOT_PREFIX}{snapshots(spark, table_path)[-1]}")
+    runs = bucket_runs(spark, table_path)
+    schema = extract_state(spark.createDataFrame([], CASE_SCHEMA)).schema
+    paths = _bucket_paths(table_path, runs, set(runs))
+    state = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
     return state.select(
         "case_id", "updated_at", *PAYLOAD, "first_extract", "last_extract",
         F.size("version_times").cast("int").alias("versions"),

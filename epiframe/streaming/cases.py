@@ -8,14 +8,14 @@ restarted on the same checkpoint at any time.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from epiframe.functions.dates import parse_day, utc_day
-from epiframe.schema import CASE_COLUMN_NAMES, CASE_SCHEMA, HOSPITALISED, POSITIVE_RESULT, VERSION_COLUMNS
-from epiframe.streaming.sinks import batch_writer, latest_per_key, write_batch
+from epiframe.operators.cohort import positive_cases
+from epiframe.schema import CASE_COLUMN_NAMES, CASE_SCHEMA, HOSPITALISED
+from epiframe.sources import current
+from epiframe.streaming.sinks import write_batch
 
 
 def case_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -39,12 +39,12 @@ def stream_case_history(spark: SparkSession, source: str, table_path: str, check
 
     The file sink commits each micro-batch's files in its metadata log;
     readers of ``table_path`` see only committed files.  Rows are grouped by
-    extract day before the sink so each day's partition gets one file per
-    micro-batch rather than one per task.
+    extract day and one of a few lanes before the sink, so a day's partition gets a few files per
+    micro-batch rather than one per task, and no task has to write a whole large day.
     """
     q = (
         case_stream(spark, source, max_files)
-        .repartition("extract_date")
+        .repartition("extract_date", F.pmod(F.xxhash64("case_id"), F.lit(4)))
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy("extract_date")
@@ -60,112 +60,31 @@ def read_streamed_history(spark: SparkSession, table_path: str) -> DataFrame:
 
 # -- current table -----------------------------------------------------------
 
-CURRENT_PAYLOAD = [c for c in VERSION_COLUMNS if c not in ("case_id", "updated_at")]
-
-
 def stream_current_cases(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                          max_files: int | None = None) -> None:
-    """Keep one row per case up to date: newest version wins whatever the arrival order.
+    """Merge each micro-batch into the current table: newest version wins whatever the arrival order.
 
-    A keyed streaming aggregate holds, per case, the newest version (greatest
-    ``updated_at``, then earliest extract), the extract span and the set of
-    version timestamps.  Each micro-batch emits only the cases it changed
-    (update mode) into a batch-keyed change log.
+    The table itself is the only state.  A micro-batch rewrites the buckets with
+    its cases; merging one again after a restart changes nothing.
     """
-    newest_first = F.struct(F.col("updated_at"), (-F.unix_date(F.col("extract_date"))).alias("_e"))
-    current = case_stream(spark, source, max_files).groupBy("case_id").agg(
-        F.max("updated_at").alias("updated_at"),
-        F.max_by(F.struct(*CURRENT_PAYLOAD), newest_first).alias("_v"),
-        F.min("extract_date").alias("first_extract"),
-        F.max("extract_date").alias("last_extract"),
-        F.collect_set("updated_at").alias("_versions"),
-    )
-    rows = current.select(
-        "case_id", "updated_at", *[F.col(f"_v.{c}").alias(c) for c in CURRENT_PAYLOAD],
-        "first_extract", "last_extract", F.size("_versions").cast("int").alias("versions"),
-    )
     q = (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(table_path))
+        case_stream(spark, source, max_files)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, _: current.merge_cases(batch.sparkSession, batch, table_path))
         .trigger(availableNow=True)
         .start()
     )
     _run(q)
 
 
-def read_current_cases(spark: SparkSession, table_path: str) -> DataFrame:
-    return latest_per_key(spark.read.parquet(table_path), ["case_id"])
-
-
-# -- positive cases per state and day, with corrections ------------------------
-
-DELTA_SCHEMA = "state string, day date, delta long"
-CASE_STATE_SCHEMA = "updated_us long, neg_extract int, counted boolean, state string, day date"
-
-
-def stream_daily_state_counts(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                              max_files: int | None = None) -> None:
-    """Positive cases per state and symptom day, corrected when a newer version changes a case.
+def read_daily_state_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Positive cases per state and symptom day in a streamed current table.
 
-    The per-case state (newest version and whether it counts) lives in the
-    checkpointed state store; each micro-batch appends +1/-1 deltas to a
-    batch-keyed log, whose sum per (state, day) is the current count.
+    Counted from the newest version of every case, so a result that changed later is corrected.
     """
-    # Defined here so executors receive it by value, without importing this package.
-    def _newest_version_deltas(key, batches, state):
-        """Per case: keep the newest version seen; emit -1 for what it replaced and +1 for what it adds."""
-        best = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.sort_values(["updated_us", "neg_extract"], ascending=[False, False])
-            top = pdf.iloc[0]
-            cand = (int(top.updated_us), int(top.neg_extract))
-            if best is None or cand > (best[0], best[1]):
-                best = (cand[0], cand[1], bool(top.counts), top.state, top.day)
-        if best is None:
-            return
-        old = state.get if state.exists else None
-        if old is not None and (old[0], old[1]) >= (best[0], best[1]):
-            return
-        out = []
-        if old is not None and old[2]:
-            out.append((old[3], old[4], -1))
-        if best[2]:
-            out.append((best[3], best[4], 1))
-        state.update(best)
-        if out:
-            yield pd.DataFrame(out, columns=["state", "day", "delta"])
-
-    rows = case_stream(spark, source, max_files).select(
-        "case_id",
-        (F.unix_micros("updated_at")).alias("updated_us"),
-        (-F.unix_date("extract_date")).alias("neg_extract"),
-        F.coalesce(
-            (F.col("test_result") == F.lit(POSITIVE_RESULT)) & parse_day("symptom_date").isNotNull(), F.lit(False)
-        ).alias("counts"),
-        "state",
-        parse_day("symptom_date").alias("day"),
-    )
-    deltas = rows.groupBy("case_id").applyInPandasWithState(
-        _newest_version_deltas, DELTA_SCHEMA, CASE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    q = (
-        deltas.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(table_path))
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(q)
-
-
-def read_daily_state_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    log = spark.read.schema(DELTA_SCHEMA + ", batch_id long").parquet(table_path)
-    return (
-        log.groupBy("state", "day").agg(F.sum("delta").alias("n")).where(F.col("n") > 0)
-    )
+    positive = positive_cases(current.read_current(spark, table_path))
+    days = positive.select("state", parse_day("symptom_date").alias("day")).where("day IS NOT NULL")
+    return days.groupBy("state", "day").agg(F.count(F.lit(1)).alias("n"))
 
 
 # -- weekly hospitalised versions by update time -------------------------------

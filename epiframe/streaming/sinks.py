@@ -1,35 +1,13 @@
-"""Batch-keyed change logs: the sink behind the keyed streaming jobs.
+"""The sink of streaming jobs that write each micro-batch once.
 
-``foreachBatch`` hands each micro-batch to :func:`write_batch`, which
-writes it under ``batch_id=<id>`` with overwrite.  A micro-batch replayed
-after a restart carries the same id and replaces its own folder, so the
-log never holds a batch twice.  Readers resolve the log: the newest batch
-wins per key (:func:`latest_per_key`) or deltas are summed (in the jobs).
+A micro-batch goes under ``batch_id=<id>`` with overwrite.  One that is replayed after
+a restart carries the same id and replaces its own folder, so no batch is held twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-
-def batch_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, path)
-
-    return write
-
-
-def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    return reader.parquet(path)
-
-
-def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the newest batch for every key (one shuffle on the key, limited per task first)."""
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id")

@@ -215,6 +215,20 @@ def test_current_table_resumes_after_the_last_snapshot(spark, sf0001):
     assert _rows(current.read_current(spark, table)) == _rows(current_cases(cases))
 
 
+def test_a_merge_leaves_untouched_buckets_in_place(spark, sf0001, tmp_path):
+    cases, table = read_case_records(spark, sf0001), f"{tmp_path}/current"
+    days = sorted(r[0] for r in cases.select("extract_date").distinct().collect())
+    current.merge_new_extracts(spark, cases, table, days[-2])
+    before = current.bucket_runs(spark, table)
+    one = cases.limit(1).withColumn("extract_date", F.lit(days[-1]))
+    merged = cases.where(F.col("extract_date") < F.lit(days[-1])).union(one)
+    assert current.merge_new_extracts(spark, merged, table, days[-1]) == days[-1]
+    after = current.bucket_runs(spark, table)
+    assert sorted(after[b] - before[b] for b in after) == [0] * (len(after) - 1) + [1]
+    assert len([name for name in os.listdir(f"{table}/run=2") if name.startswith("bucket=")]) == 1
+    assert _rows(current.read_current(spark, table)) == _rows(current_cases(merged))
+
+
 def test_extract_that_lands_last_is_merged(spark, sf0001, tmp_path):
     cases = read_case_records(spark, sf0001)
     days = sorted(r[0] for r in cases.select("extract_date").distinct().collect())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from epiframe.plans import streams
 from epiframe.plans.sql import load_sql
+from epiframe.sources import current
 from epiframe.sources.tables import read_api_pages, read_case_records
 from epiframe.streaming import cases, feed
 from tests.conftest import assert_same_rows, duckdb_tables
@@ -53,12 +54,8 @@ def test_history_stream_restarts_exactly_once(spark, sf0001, landed):
 def test_current_cases_stream_matches_batch_upsert(spark, sf0001, landed):
     root, _ = landed
     out = _run_twice(cases.stream_current_cases, spark, root, "current")
-    assert_same_rows(cases.read_current_cases(spark, out), duckdb_tables(sf0001), load_sql("upsert_current_cases"))
-
-
-def test_daily_state_counts_stream_applies_corrections(spark, sf0001, landed):
-    root, _ = landed
-    out = _run_twice(cases.stream_daily_state_counts, spark, root, "counts")
+    assert_same_rows(current.read_current(spark, out), duckdb_tables(sf0001), load_sql("upsert_current_cases"))
+    # Counts follow the newest version of each case, so results that changed later are corrected.
     assert_same_rows(
         cases.read_daily_state_counts(spark, out), duckdb_tables(sf0001), load_sql("stream_daily_state_counts")
     )
