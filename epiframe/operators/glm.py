@@ -20,6 +20,9 @@ finite, with a p-value near 1).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain, combinations, product
+from operator import mul
 
 import numpy as np
 from pyspark import StorageLevel
@@ -62,6 +65,35 @@ def formula_terms(rows: DataFrame, categorical_then_numeric: list[tuple[str, boo
     return terms
 
 
+def parse_formula(formula: str) -> tuple[str, list[tuple[str, ...]]]:
+    """Outcome and terms of ``outcome ~ terms``; a term is a tuple of the columns that it multiplies.
+
+    ``+`` adds a term, ``a:b`` is a product and ``a*b`` stands for ``a + b + a:b``.  Main effects come first,
+    then products by the number of their columns; repeated terms count once, whatever the order of their columns.
+    """
+    found: dict[frozenset[str], tuple[str, ...]] = {}
+    outcome, terms = formula.split("~")
+    for part in terms.split("+"):
+        factors = [tuple(c.strip() for c in factor.split(":")) for factor in part.split("*")]
+        for n in range(1, len(factors) + 1):
+            for chosen in combinations(factors, n):
+                term = tuple(dict.fromkeys(chain.from_iterable(chosen)))
+                found.setdefault(frozenset(term), term)
+    return outcome.strip(), sorted(found.values(), key=len)
+
+
+def product_terms(rows: DataFrame, products: list[tuple[str, ...]]) -> list[Term]:
+    """The intercept and the terms of a parsed formula; text columns are categorical."""
+    columns = list(dict.fromkeys(chain.from_iterable(products)))
+    is_text = {c: isinstance(rows.schema[c].dataType, T.StringType) for c in columns}
+    own = {c: formula_terms(rows.select(c), [(c, is_text[c])])[1:] for c in columns}
+    terms = [Term("intercept", None)]
+    for factors in products:
+        for parts in product(*(own[c] for c in factors)):
+            terms.append(Term(":".join(p.name for p in parts), reduce(mul, (p.expr for p in parts))))
+    return terms
+
+
 def cross_products(rows: DataFrame, terms: list[Term], weight: str | None = None) -> np.ndarray:
     """X'X (or X'WX with the row weights in column ``weight``) for the term columns, intercept included.
 

@@ -15,7 +15,7 @@ from epiframe.operators.encoding import FeatureSpec, label_column
 from epiframe.operators.profile import class_balance_ratio
 from epiframe.operators.versions import latest_versions
 from epiframe.plans.cohort import load_cohort
-from epiframe.schema import CONDITION_FLAGS, REQUIRED_FOR_COHORT
+from epiframe.schema import CONDITION_FLAGS, HOSPITALISED, REQUIRED_FOR_COHORT
 from epiframe.session import run_folder
 from epiframe.sources.tables import read_case_records, read_subjects
 
@@ -121,3 +121,26 @@ def glm_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     patterns, _, _, _, kept, deviance = _fit_glm(spark, data_dir)
     n = int(patterns.agg(F.sum("n")).first()[0] or 0)
     return glm.glm_fit_statistics(spark, deviance, n, len(kept) + 1)
+
+
+def fit_formula_model(spark: SparkSession, data_dir: str, formula: str = "patient_type ~ sex * age") -> DataFrame:
+    """Fit hospitalisation, or another outcome text, on any formula over the case columns.
+
+    Uses the latest version of every case, whatever its result, that has all columns of the formula.
+    """
+    return formula_model(read_case_records(spark, data_dir), formula)
+
+
+def formula_model(cases: DataFrame, formula: str, positive: str = HOSPITALISED) -> DataFrame:
+    """One row per term with estimate, standard error, z and p value; the outcome is 1 where it equals ``positive``."""
+    outcome, products = glm.parse_formula(formula)
+    predictors = list(dict.fromkeys(c for term in products for c in term))
+    rows = complete_cases(latest_versions(cases, [outcome, *predictors]), [outcome, *predictors])
+    patterns = glm.covariate_patterns(rows, predictors, F.col(outcome) == F.lit(positive)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        terms = glm.product_terms(patterns, products)
+        aliased = glm.aliased_positions(glm.cross_products(patterns, terms, "n"))
+        model, kept, _ = glm.fit_binomial_glm(patterns, terms, aliased)
+        return glm.glm_summary_rows(cases.sparkSession, model, terms, kept, aliased)
+    finally:
+        patterns.unpersist()

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epiframe.functions.dates import parse_day
 from epiframe.operators import profile as ops
+from epiframe.operators.age_summaries import age_quartiles, daily_age_summaries, months_and_whole
 from epiframe.plans.cohort import load_cohort, positive_latest
 from epiframe.schema import AMBULATORY, HOSPITALISED
+from epiframe.session import run_folder
 from epiframe.sources.tables import read_case_records
 
 
@@ -77,3 +80,15 @@ def rows_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_cases_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_distinct_by(read_case_records(spark, data_dir), "state", "case_id")
 
+
+
+def age_quartiles_by_period(spark: SparkSession, data_dir: str, ranges: DataFrame | None = None) -> DataFrame:
+    """Age quartiles per outcome class for ranges of onset days, from written daily summaries alone.
+
+    By default: every calendar month with cases, and the whole span.
+    """
+    cohort = load_cohort(spark, data_dir, ["symptom_date"]).withColumn("day", parse_day("symptom_date"))
+    summaries, path = daily_age_summaries(cohort), f"{run_folder(spark, 'age_summaries')}/days"
+    summaries.write.parquet(path)
+    summaries = spark.read.schema(summaries.schema).parquet(path)
+    return age_quartiles(summaries, months_and_whole(summaries) if ranges is None else ranges)

@@ -11,10 +11,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epiframe.operators.logistic import save_model
+from epiframe.plans.models import fit_cohort_model
 from epiframe.session import run_folder
 from epiframe.sources import current
 from epiframe.sources.tables import table_path
-from epiframe.streaming import cases, feed
+from epiframe.streaming import cases, feed, subjects
 
 
 def single_file_pattern(path: str) -> str:
@@ -54,3 +56,12 @@ def stream_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream_api_pages")
     feed.stream_api_pages(spark, _source(data_dir, "api_pages"), f"{folder}/out", f"{folder}/checkpoint")
     return feed.read_streamed_feed_rows(spark, f"{folder}/out")
+
+
+def stream_subject_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the risk model, then score the stream of subjects with the saved copy."""
+    folder = run_folder(spark, "stream_subject_scores")
+    model, _ = fit_cohort_model(spark, data_dir)
+    path = save_model(model, f"{folder}/model")
+    subjects.stream_subject_scores(spark, _source(data_dir, "subjects"), path, f"{folder}/scores", f"{folder}/checkpoint")
+    return subjects.read_subject_scores(spark, f"{folder}/scores")
