@@ -28,10 +28,13 @@ BITMAPS = ("b0", "b1")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """All lines with the hashes of their distinct words; telling numbers apart is far cheaper than strings."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
+    return docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
+
+
+def _distinct_words() -> Column:
+    """Hashes of a line's distinct words; telling numbers apart is far cheaper than strings."""
     hashes = F.array_distinct(F.transform(F.split("line", WORD_GAP, -1), lambda w: F.xxhash64(w)))
-    return lines.select("doc_id", "line_no", F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("words"))
+    return F.array_remove(hashes, F.xxhash64(F.lit("")))
 
 
 def _rarity(docs: DataFrame) -> Column:
@@ -82,17 +85,17 @@ def _may_match(similarity: float) -> Column:
     )
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """The lines (``doc_id``, ``line_no``) of candidate pairs whose Jaccard similarity reaches the threshold.
 
-    Lines in some pair are picked first, so both joins move only those.
+    Lines in some pair are picked from the texts first, so only their words are hashed and moved.
     """
     pairs = stored(pairs.select("doc_id", "line_no", "e_doc", "e_line").distinct(), "line-pairs")
     places = F.array(
         F.struct("doc_id", "line_no"), F.struct(F.col("e_doc").alias("doc_id"), F.col("e_line").alias("line_no"))
     )
-    picked = lines.join(pairs.select(F.inline(places)), ["doc_id", "line_no"], "left_semi")
-    picked = stored(picked.select("doc_id", "line_no", "words"), "paired-lines")
+    picked = _lines(docs).join(pairs.select(F.inline(places)).distinct(), ["doc_id", "line_no"], "left_semi")
+    picked = stored(picked.select("doc_id", "line_no", _distinct_words().alias("words")), "paired-lines")
     own = picked.withColumnRenamed("words", "own")
     other = picked.select(F.col("doc_id").alias("e_doc"), F.col("line_no").alias("e_line"), F.col("words").alias("other"))
     both = pairs.join(own, ["doc_id", "line_no"]).join(other, ["e_doc", "e_line"])
@@ -108,11 +111,9 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     Lines are ordered by document id and place.  A line counts as repeated if any
     earlier line, removed itself or not, reaches the Jaccard similarity of their
     distinct words.  Short lines count like long ones; lines without a word
-    are never repeated.  Words are compared by 56 bits of their hash.
+    are never repeated.  Words are compared by their 64-bit hash, those of equal lines by 56 bits.
     """
-    lines = _lines(docs)
-    lines = stored(lines.withColumn("words", _ranked(F.col("words"), _rarity(docs))), "line-words")
-    lines = lines.where(F.size("words") > 0)
+    lines = _lines(docs).select("doc_id", "line_no", _ranked(_distinct_words(), _rarity(docs)).alias("words"))
     order = F.struct("doc_id", "line_no")
     n = F.size("words")
     prefix = n - F.ceil(n * F.lit(similarity) - F.lit(1e-9)).cast("int") + 1
@@ -124,6 +125,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         *[_bitmap(F.col("words"), k).alias(b) for k, b in enumerate(BITMAPS)],
         F.slice("words", 1, prefix).alias("rare"),
     )
+    # Only the rare words are kept: all words of all lines would take as much room as the texts.
+    keyed = stored(keyed, "rare-words").where("size > 0")
 
     firsts = keyed.groupBy("set_key", "size").agg(F.min(order).alias("first"), F.count("*").alias("n_rows"))
     firsts = stored(firsts.where("n_rows > 1").select(F.xxhash64("set_key", "size").alias("same"), "first", "n_rows"), "equal-lines")
@@ -144,12 +147,12 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     is_later = (F.col("e_doc") < F.col("doc_id")) | ((F.col("e_doc") == F.col("doc_id")) & (F.col("e_line") < F.col("line_no")))
     likest = F.min_by(F.struct("e_doc", "e_line"), F.struct(_differing_bits(), "e_doc", "e_line")).alias("e")
     met = met.where(is_later & _may_match(similarity)).groupBy("doc_id", "line_no").agg(likest)
-    settled = stored(_verified(met.select("doc_id", "line_no", "e.*"), lines, similarity), "settled-lines")
+    settled = stored(_verified(met.select("doc_id", "line_no", "e.*"), docs, similarity), "settled-lines")
 
     open_lines = index.join(settled, ["doc_id", "line_no"], "left_anti")
     earlier = index.select(F.col("word").alias("e_word"), *place, *entry)
     left = open_lines.join(earlier, (F.col("word") == F.col("e_word")) & is_later & _may_match(similarity))
-    return same.union(settled).union(_verified(left, lines, similarity)).distinct()
+    return same.union(settled).union(_verified(left, docs, similarity)).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
