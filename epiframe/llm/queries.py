@@ -7,10 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm import bpe, fingerprints, html_text, language, line_dedup, minhash, mixing, phrases, quality, simhash, warc
+from epiframe.llm import bpe, fingerprints, html_text, language, line_dedup, minhash, mixing, phrases, quality, secrets, simhash, warc
 from epiframe.llm.common import read_table
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in all documents; a forest trained on the reviewed findings removes false positives."""
+    findings = secrets.labelled_candidates(read_table(spark, data_dir, "labelled_findings"))
+    return secrets.scan_secrets(read_table(spark, data_dir, "documents"), findings)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics of every document and whether the line rules keep it."""
     return quality.clean_lines(read_table(spark, data_dir, "documents")).select(

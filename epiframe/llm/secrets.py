@@ -10,6 +10,8 @@ the neighbouring words.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler
@@ -85,8 +87,23 @@ def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     return found.select("doc_id", "place", "c.candidate", near.alias("near"))
 
 
-def frequent_words(docs: DataFrame, min_count: int = 20, text: str = "text") -> DataFrame:
-    """Lower-case words of three letters or more that the texts hold at least ``min_count`` times."""
+def labelled_candidates(findings: DataFrame) -> DataFrame:
+    """Candidates of reviewed findings with their ``label``, 1 for a secret, to learn from.
+
+    ``findings`` has ``finding_id``, ``text``, ``value`` and ``is_secret``; a candidate is labelled if it holds
+    the value or is a part of it.  Findings that nobody reviewed, or that have no candidate, teach nothing.
+    """
+    reviewed = findings.where("is_secret IS NOT NULL AND value != ''").select(
+        F.col("finding_id").alias("doc_id"), "text", "value", F.col("is_secret").cast("double").alias("label")
+    )
+    found = find_candidates(reviewed).join(reviewed.select("doc_id", "value", "label"), "doc_id")
+    same = F.contains("candidate", "value") | F.contains("value", "candidate")
+    return found.where(same & (F.length("candidate") > 0)).drop("value")
+
+
+def frequent_words(docs: DataFrame, min_share: float = 1 / 2000, text: str = "text") -> DataFrame:
+    """Lower-case words of three letters or more that occur at least twice, and ``min_share`` times per document."""
+    min_count = max(2, math.ceil(min_share * docs.count()))
     words = docs.select(F.explode(words_of(F.lower(text))).alias("word")).where(F.col("word").rlike(r"^\p{L}{3,}$"))
     return words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count).select("word")
 

@@ -1,9 +1,13 @@
 import hashlib
+import os
 import random
 
 import pytest
 
-from epiframe.llm.secrets import find_candidates, scan_secrets
+from pyspark.sql import functions as F
+
+from epiframe.llm.common import read_table
+from epiframe.llm.secrets import find_candidates, labelled_candidates, scan_secrets
 
 
 def made_up(spark, n, seed):
@@ -62,3 +66,24 @@ def test_values_assigned_to_secret_names(documents):
     rows = find_candidates(documents(list(cases))).orderBy("doc_id", "place").collect()
     got = [[r.candidate for r in rows if r.doc_id == 10 + 3 * k] for k in range(len(cases))]
     assert got == list(cases.values())
+
+
+def test_reviewed_findings_held_out(spark):
+    """Three quarters of the findings teach the forest to judge the rest."""
+    findings = read_table(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1", "labelled_findings")
+    held_out = F.pmod(F.xxhash64("value"), F.lit(4)) == 0
+    new = labelled_candidates(findings.where(held_out)).select("doc_id", "candidate", "label").distinct()
+    docs = findings.where(held_out).select(F.col("finding_id").alias("doc_id"), "text")
+    rows = scan_secrets(docs, labelled_candidates(findings.where(~held_out))).join(new, ["doc_id", "candidate"]).collect()
+    right = sum(r.is_secret == (r.label == 1) for r in rows)
+    found = len({r.doc_id for r in rows if r.label == 1}) / findings.where(held_out & F.col("is_secret")).count()
+    print(len(rows), right / len(rows), found)
+    assert found > 0.9 and right / len(rows) > 0.9
+
+
+def test_findings_without_a_label_or_candidate(spark):
+    """The keys are made up for the test."""
+    key = "a8f5f167f44f4964e6c998de"
+    rows = [(1, f"token={key}", key, True), (2, f"commit {key} 0123456789abcdef", key, False), (3, key, key, None), (4, "x", "x", True), (5, "", "", True)]
+    got = labelled_candidates(spark.createDataFrame(rows, "finding_id long, text string, value string, is_secret boolean"))
+    assert sorted((r.doc_id, r.candidate, r.label) for r in got.collect()) == [(1, key, 1.0), (2, key, 0.0)]
