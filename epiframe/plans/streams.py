@@ -55,6 +55,7 @@ def stream_windowed_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream_api_pages")
     feed.stream_api_pages(spark, _source(data_dir, "api_pages"), f"{folder}/out", f"{folder}/checkpoint")
+    feed.mismatched_fetches(spark, f"{folder}/out").write.parquet(f"{folder}/mismatched_fetches")
     return feed.read_streamed_feed_rows(spark, f"{folder}/out")
 
 
