@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from epiframe.operators import cohort as ops
 from epiframe.operators.versions import latest_versions
@@ -59,6 +58,3 @@ def split_valid_rows(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[
     # One task per extract day, so each day's partition is written as one file, not one per task.
     passed.repartition("extract_date").write.mode("overwrite").partitionBy("extract_date").parquet(f"{out_dir}/valid")
     return spark.read.parquet(f"{out_dir}/quarantine"), spark.read.parquet(f"{out_dir}/valid")
-
-
-__all__ = ["F"]
