@@ -10,212 +10,142 @@ each set bounds their difference before the words themselves are compared.
 Lines that share a rare word first name only their likest earlier line.  What that
 settles needs no further partner, so a large group of near copies costs one
 comparison of words a line; the lines it leaves open meet all earlier ones.
-Words are split, hashed and ranked in Arrow batches: on arrays of words, built-in
-functions need several times the processor time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiframe.llm.common import FILTER_SLOTS, attach, key_filter, passes, stored
-from epiframe.llm.minhash import ShingleHasher
-from epiframe.llm.simhash import whole_groups
+from epiframe.llm.common import WORD_GAP, attach, key_filter, stored
 
 #: Counters of the word-frequency table; its size is the same for any corpus.
 COUNTERS = 1 << 20
-#: A word is one number: 7 bits for its rarity, then 37 bits of its hash.
-HASH_BITS = 37
-#: Words that are handled in one go, lines that one task compares with one another, and pairs it looks at in one go.
-TOGETHER, BLOCK, PAIRS = 1 << 19, 4096, 1 << 20
+#: A word is one number: its rarity in the highest byte, 56 bits of its hash below.
+RARITY_STEP = 1 << 56
+BITMAPS = ("b0", "b1")
+#: Lines with one rare word that meet each other at first; more are dealt out to blocks of about this size.
+BLOCK = 1024
+#: Slots of the filter that picks lines to compare: one byte each, whatever the size of the corpus.
+PICK_SLOTS = 1 << 22
 PLACE = ["doc_id", "line_no"]
 
 
-def split_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """Lines with a word, in runs of a bounded length: their document ids, places and word counts, and the hashes of all words."""
-    hasher = ShingleHasher()
-    lines: list[tuple[int, int, int]] = []
-    words: list[bytes] = []
+def _lines(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
 
-    def taken() -> tuple[np.ndarray, ...]:
-        codes = np.fromiter(map(hasher.__getitem__, words), np.uint64, len(words))
-        columns = np.array(lines, np.int64).reshape(-1, 3).T
-        lines.clear()
-        words.clear()
-        return *columns, codes
 
-    for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            for number, line in enumerate((text.as_py() or "").encode("utf-8", "surrogatepass").split(b"\n")):
-                if found := line.split():
-                    lines.append((doc_id, number, len(found)))
-                    words += found
-                if len(words) >= TOGETHER:
-                    yield taken()
-    if lines:
-        yield taken()
+def _distinct_words() -> Column:
+    """Hashes of a line's distinct words; telling numbers apart is far cheaper than strings."""
+    hashes = F.array_distinct(F.transform(F.split("line", WORD_GAP, -1), lambda w: F.xxhash64(w)))
+    return F.array_remove(hashes, F.xxhash64(F.lit("")))
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
+def _rarity(docs: DataFrame) -> Column:
+    """One byte for each of ``COUNTERS`` word counts, three steps to a doubling.
 
+    A word reads the byte its hash names, so its count is never taken for lower
+    than it is; 0 means that the corpus has the word once.
+    """
+    words = docs.select(F.explode_outer(F.split("text", WORD_GAP, -1)).alias("word"))
+    counter = F.pmod(F.xxhash64("word"), F.lit(COUNTERS)).alias("id")
+    counts = words.select(counter).groupBy("id").agg(F.count("*").alias("n"))
+    step = F.least(F.lit(127), F.floor(3 * F.log2(F.coalesce("n", F.lit(1)))).cast("int"))
+    steps = docs.sparkSession.range(COUNTERS).join(counts, "id", "left").select("id", F.lpad(F.hex(step), 2, "0").alias("hex"))
+    ordered = F.sort_array(F.collect_list(F.struct("id", "hex")))
+    return F.lit(bytes(steps.select(F.unhex(F.array_join(F.transform(ordered, lambda x: x["hex"]), "")).alias("b")).first()["b"]))
 
-def word_rarity(docs: DataFrame) -> np.ndarray:
-    """One small number for each of ``COUNTERS`` word counts, three steps to a doubling.
 
-    A word reads the counter that its hash names, so its count is never taken for
-    lower than it is; 0 means that the corpus has the word once.
-    """
+def _ranked(words: Column, rarity: Column) -> Column:
+    """Hashed words as numbers in order of rarity."""
+    step = lambda w: F.ascii(F.substring(rarity, F.pmod(w, F.lit(COUNTERS)).cast("int") + 1, F.lit(1)).cast("string"))
+    return F.sort_array(F.transform(words, lambda w: step(w) * F.lit(RARITY_STEP) + w.bitwiseAND(F.lit(RARITY_STEP - 1))))
+
+
+def _bitmap(words: Column, part: int) -> Column:
+    """64 bits, one turned over for every word of one half of all words; sets differ in at least as many words as bits."""
+    mine = lambda w: F.shiftrightunsigned(w, 6).bitwiseAND(F.lit(1).cast("long")).bitwiseXOR(F.lit(part).cast("long"))
+    bit = lambda w: F.call_function("shiftleft", mine(w), w.bitwiseAND(F.lit(63).cast("long")).cast("int"))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
+
+
+def _least_shared(a: Column, b: Column, similarity: float) -> Column:
+    """Words that sets of sizes ``a`` and ``b`` must share to reach the similarity."""
+    return F.ceil((a + b) * F.lit(similarity / (1 + similarity)) - F.lit(1e-9))
+
+
+def _differing_bits() -> Column:
+    """Bits in which the bitmaps of a line and an earlier one differ."""
+    return sum((F.bit_count(F.col(b).bitwiseXOR(F.col(f"e_{b}"))) for b in BITMAPS), F.lit(0))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(COUNTERS, np.int64)
-        for *_, codes in split_lines(batches):
-            n += np.bincount((codes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        used = np.flatnonzero(n)
-        yield pa.record_batch([pa.array(used, pa.int32()), pa.array(n[used])], ["id", "n"])
 
-    counts = _texts(docs).mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    steps = counts.select("id", F.least(F.lit(127), F.floor(3 * F.log2("n"))).cast("byte").alias("step")).toArrow()
-    rarity = np.zeros(COUNTERS, np.uint64)
-    rarity[steps["id"].to_numpy()] = steps["step"].to_numpy()
-    return rarity
+def _may_match(similarity: float) -> Column:
+    """Length, positional and bitmap filters between a line and an earlier one that share a rare word."""
+    need = _least_shared(F.col("size"), F.col("e_size"), similarity)
+    return (
+        (F.least("size", "e_size") >= F.greatest("size", "e_size") * F.lit(similarity) - F.lit(1e-9))
+        & (1 + F.least(F.col("size") - F.col("at"), F.col("e_size") - F.col("e_at")) - 1 >= need)
+        & (_differing_bits() <= F.col("size") + F.col("e_size") - 2 * need)
+    )
 
 
 def line_sets(docs: DataFrame, similarity: float) -> DataFrame:
-    """Every line with a word: ``size`` and ``set_key`` of its set of words, a bitmap of it, and its ``rare`` words.
+    """Every line with a word: ``size`` and ``set_key`` of its set of words, bitmaps of it, and its ``rare`` words.
 
     ``rare`` holds the words of the prefix that the corpus has more than once; ``skipped`` are before them.
     """
-    rarity = docs.sparkSession.sparkContext.broadcast(word_rarity(docs))
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_id, line_no, n_words, codes in split_lines(batches):
-            rank = rarity.value[(codes % np.uint64(COUNTERS)).astype(np.int64)] << np.uint64(HASH_BITS)
-            owner = np.repeat(np.arange(len(n_words), dtype=np.uint64), n_words) << np.uint64(HASH_BITS + 7)
-            words = np.unique(owner | rank | codes >> np.uint64(64 - HASH_BITS))
-            owner = (words >> np.uint64(HASH_BITS + 7)).astype(np.int64)
-            words &= np.uint64((1 << HASH_BITS + 7) - 1)
-            size = np.bincount(owner, minlength=len(n_words))
-            start = np.cumsum(size) - size
-            mixed = words * np.uint64(0x9E3779B97F4A7C15)
-            mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-            bit, half = np.uint64(1) << (mixed >> np.uint64(58)), mixed >> np.uint64(57) & np.uint64(1)
-            prefix = size - np.ceil(size * similarity - 1e-9).astype(np.int64) + 1
-            rare = np.arange(len(words)) - start[owner] < prefix[owner]
-            once = rare & (words >> np.uint64(HASH_BITS) == 0)
-            kept = np.bincount(owner[rare & ~once], minlength=len(size))
-            ends = np.concatenate([[0], np.cumsum(kept)]).astype(np.int32)
-            yield pa.record_batch(
-                {
-                    "doc_id": doc_id,
-                    "line_no": line_no.astype(np.int32),
-                    "size": size.astype(np.int32),
-                    "set_key": np.add.reduceat(mixed ^ mixed >> np.uint64(32), start).view(np.int64),
-                    "b0": np.bitwise_xor.reduceat(bit * half, start).view(np.int64),
-                    "b1": np.bitwise_xor.reduceat(bit * (np.uint64(1) - half), start).view(np.int64),
-                    "skipped": np.bincount(owner[once], minlength=len(size)).astype(np.int32),
-                    "rare": pa.ListArray.from_arrays(ends, words[rare & ~once].view(np.int64)),
-                }
-            )
-
-    columns = "doc_id long, line_no int, size int, set_key long, b0 long, b1 long, skipped int, rare array<long>"
-    return _texts(docs).mapInArrow(sets, columns)
-
-
-def _index(lines: DataFrame) -> DataFrame:
-    """One row for every rare word of a line, with the number of blocks that lines with this word are dealt to."""
-    rows = lines.select(*PLACE, "size", "b0", "b1", "skipped", F.posexplode("rare").alias("at", "word"))
-    return rows.withColumn("at", F.col("at") + F.col("skipped")).drop("skipped").withColumn("n_blocks", _n_blocks(F.col("word")))
+    lines = _lines(docs).select(*PLACE, _ranked(_distinct_words(), _rarity(docs)).alias("words"))
+    n = F.size("words")
+    prefix = F.slice("words", 1, n - F.ceil(n * F.lit(similarity) - F.lit(1e-9)).cast("int") + 1)
+    bitmaps = [_bitmap(F.col("words"), k).alias(b) for k, b in enumerate(BITMAPS)]
+    sets = lines.select(*PLACE, n.alias("size"), F.xxhash64("words").alias("set_key"), *bitmaps, prefix.alias("prefix"))
+    rare = F.filter("prefix", lambda w: w >= RARITY_STEP)
+    return sets.where("size > 0").select(
+        *PLACE, "size", "set_key", *BITMAPS, (F.size("prefix") - F.size(rare)).alias("skipped"), rare.alias("rare")
+    )
 
 
 def _n_blocks(word: Column) -> Column:
-    most = F.pow(F.lit(2.0), (F.shiftright(word, HASH_BITS) + 1) / 3)
-    return F.ceil(most / BLOCK).cast("int")
+    """Blocks that the lines with a word are dealt out to, from the word's count rounded up."""
+    return F.ceil(F.pow(F.lit(2.0), (F.shiftright(word, 56) + 1) / 3) / BLOCK).cast("int")
 
 
-def meetings(index: DataFrame, similarity: float, likest: bool) -> DataFrame:
-    """Pairs of a line that ``asks`` and an earlier one that ``answers``, in the same ``block`` of a word, that may be alike.
+def _index(sets: DataFrame) -> DataFrame:
+    """One row for every rare word of a line."""
+    rows = sets.select(*PLACE, "size", *BITMAPS, "skipped", F.posexplode("rare").alias("at", "word"))
+    return rows.select("word", *PLACE, "size", *BITMAPS, (F.col("at") + F.col("skipped")).alias("at"))
 
-    With ``likest``, each line gets one partner for a word, the one whose bitmap is
-    nearest, and ``more`` tells whether there were others.
-    """
-    key = ["word", "block"]
-
-    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in whole_groups(batches, key):
-            keys = rows[key].to_numpy()
-            doc, line, size, at, b0, b1, asks, answers = (
-                rows[c].to_numpy() for c in (*PLACE, "size", "at", "b0", "b1", "asks", "answers")
-            )
-            b0, b1 = b0.view(np.uint64), b1.view(np.uint64)  # the bits of a negative number are those of its absolute value
-            number = np.arange(len(rows))
-            first = np.concatenate([[True], (keys[1:] != keys[:-1]).any(axis=1)])
-            start = np.maximum.accumulate(np.where(first, number, 0))
-            n_earlier = np.where(asks, number - start, 0)
-            for part in np.split(number, np.flatnonzero(np.diff(np.cumsum(n_earlier) // PAIRS)) + 1):
-                n = n_earlier[part]
-                i = np.repeat(part, n)
-                j = np.repeat(start[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
-                bits = np.bitwise_count(b0[i] ^ b0[j]).astype(np.int64) + np.bitwise_count(b1[i] ^ b1[j])
-                both = size[i].astype(np.int64) + size[j]
-                need = np.ceil(both * (similarity / (1 + similarity)) - 1e-9)
-                fits = (bits <= both - 2 * need) & answers[j] & (np.minimum(size[i] - at[i], size[j] - at[j]) >= need)
-                fits &= (doc[i] != doc[j]) | (line[i] != line[j])
-                i, j, bits = i[fits], j[fits], bits[fits]
-                more = np.zeros(len(i), bool)
-                if likest and len(i):
-                    order = np.lexsort((j, bits, i))
-                    i, j, bits = i[order], j[order], bits[order]
-                    lead = np.flatnonzero(np.concatenate([[True], i[1:] != i[:-1]]))
-                    more = np.diff(np.append(lead, len(i))) > 1
-                    i, j, bits = i[lead], j[lead], bits[lead]
-                yield pd.DataFrame(
-                    {"doc_id": doc[i], "line_no": line[i], "e_doc": doc[j], "e_line": line[j], "bits": bits, "more": more}
-                )
-
-    rows = index.select(*key, *PLACE, "size", "at", "b0", "b1", "asks", "answers")
-    rows = rows.repartition(*key).sortWithinPartitions(*key, *PLACE)
-    return rows.mapInPandas(meet, "doc_id long, line_no int, e_doc long, e_line int, bits long, more boolean")
-
-
-def _slot(doc_id: Column | np.ndarray, line_no: Column | np.ndarray) -> Column | np.ndarray:
-    """A small number for a place, on columns and arrays alike."""
-    low = FILTER_SLOTS - 1
-    if isinstance(doc_id, Column):
-        return doc_id.bitwiseAND(F.lit(low)) + line_no.cast("long") * 262_147
-    return (doc_id & low) + line_no * 262_147
-
-
-def verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+
+def _meetings(asking: DataFrame, answering: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of a line and an earlier one (``e_doc``, ``e_line``) in the same block of a rare word that may be alike."""
+    names = {"doc_id": "e_doc", "line_no": "e_line"}
+    # Shuffled before it is renamed, so that a table that meets itself is shuffled once.
+    asking, answering = (x.repartition("word", "block") for x in (asking, answering))
+    earlier = answering.select(*[F.col(c).alias(names.get(c, f"e_{c}")) for c in answering.columns])
+    is_later = (F.col("e_doc") < F.col("doc_id")) | ((F.col("e_doc") == F.col("doc_id")) & (F.col("e_line") < F.col("line_no")))
+    met = (F.col("word") == F.col("e_word")) & (F.col("block") == F.col("e_block"))
+    return asking.join(earlier.hint("merge"), met & is_later & _may_match(similarity))
+
+
+def _slot(doc_id: Column, line_no: Column) -> Column:
+    return F.pmod(F.xxhash64(doc_id, line_no), F.lit(PICK_SLOTS))
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """The lines (``doc_id``, ``line_no``) of stored pairs whose Jaccard similarity reaches the threshold.
 
-    Their words are taken from the texts again, so only lines in some pair are moved.
+    Their words are taken from the texts again.  A filter of fixed size keeps most other lines from being moved.
     """
-    earlier = F.struct(F.col("e_doc").alias("doc_id"), F.col("e_line").alias("line_no"))
-    places = pairs.select(F.inline(F.array(F.struct(*PLACE), earlier)))
-    wanted = places.select(_slot(F.col("doc_id"), F.col("line_no")).alias("slot"))
-    shared = docs.sparkSession.sparkContext.broadcast(key_filter(wanted, "slot"))
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_id, line_no, n_words, codes in split_lines(batches):
-            mine = passes(shared.value, _slot(doc_id, line_no))
-            ends = np.concatenate([[0], np.cumsum(n_words[mine])]).astype(np.int32)
-            words = pa.ListArray.from_arrays(ends, codes[np.repeat(mine, n_words)].view(np.int64))
-            yield pa.record_batch({"doc_id": doc_id[mine], "line_no": line_no[mine].astype(np.int32), "words": words})
-
-    picked = _texts(docs).mapInArrow(pick, "doc_id long, line_no int, words array<long>")
-    picked = stored(picked.withColumn("words", F.array_distinct("words")), "paired-lines")
+    places = F.explode(F.array(_slot(F.col("doc_id"), F.col("line_no")), _slot(F.col("e_doc"), F.col("e_line")))).alias("slot")
+    wanted = np.unpackbits(key_filter(pairs.select(places), "slot")[: PICK_SLOTS // 8], bitorder="little").tobytes()
+    mine = F.substring(F.lit(wanted), _slot(F.col("doc_id"), F.col("line_no")).cast("int") + 1, F.lit(1)) == F.lit(b"\x01")
+    picked = stored(_lines(docs).where(mine).select(*PLACE, _distinct_words().alias("words")), "paired-lines")
     own = picked.withColumnRenamed("words", "own")
     other = picked.select(F.col("doc_id").alias("e_doc"), F.col("line_no").alias("e_line"), F.col("words").alias("other"))
     both = pairs.join(own, PLACE).join(other, ["e_doc", "e_line"])
-    common = F.size(F.array_intersect("own", "other"))
-    alike = common >= (F.size("own") + F.size("other") - common) * F.lit(similarity) - F.lit(1e-9)
+    shared = F.size(F.array_intersect("own", "other"))
+    alike = shared >= (F.size("own") + F.size("other") - shared) * F.lit(similarity) - F.lit(1e-9)
     return both.where(alike).select(*PLACE).distinct()
 
 
@@ -224,14 +154,13 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     Lines are ordered by document id and place.  A line counts as repeated if any
     earlier line, removed itself or not, reaches the Jaccard similarity of their
-    distinct words.  Short lines count like long ones; lines without a word and
-    those of documents without an id are never repeated.  Words are compared by
-    their 64-bit hash, those of equal lines by 37 bits each.
+    distinct words.  Short lines count like long ones; lines without a word
+    are never repeated.  Words are compared by their 64-bit hash, those of equal lines by 56 bits.
     """
     lines = stored(line_sets(docs, similarity), "line-sets")
     place = F.struct(*PLACE)
     sets = lines.groupBy("set_key", "size").agg(
-        F.min(F.struct(*PLACE, "b0", "b1", "skipped", "rare")).alias("first"), F.count("*").alias("n_rows")
+        F.min(F.struct(*PLACE, *BITMAPS, "skipped", "rare")).alias("first"), F.count("*").alias("n_rows")
     )
     sets = stored(sets.select("set_key", "size", "n_rows", "first.*"), "distinct-lines")
     copied = sets.where("n_rows > 1").select(F.xxhash64("set_key", "size").alias("same"), place.alias("first"), "n_rows")
@@ -240,28 +169,23 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     # A smaller set reaches the similarity with its equals only: one word more or less is already too much.
     sets = sets.where(F.col("size") >= (F.col("size") + 1) * F.lit(similarity) - F.lit(1e-9))
-    own_block = F.pmod(F.xxhash64(*PLACE), F.col("n_blocks")).cast("int").alias("block")
-    yes, no = F.lit(True), F.lit(False)
-    index = _index(sets).select("*", own_block, yes.alias("asks"), yes.alias("answers"))
-    met = stored(
-        meetings(index, similarity, likest=True).groupBy(*PLACE).agg(
-            F.min(F.struct("bits", "e_doc", "e_line")).alias("e"),
-            (F.max("more") | (F.min(F.struct("e_doc", "e_line")) != F.max(F.struct("e_doc", "e_line")))).alias("more"),
-        ).select(*PLACE, "e.e_doc", "e.e_line", "more"),
-        "likest-lines",
+    own_block = F.pmod(F.xxhash64(*PLACE), _n_blocks(F.col("word"))).cast("int").alias("block")
+    index = _index(sets).select("*", own_block)
+    partner = F.struct("e_doc", "e_line")
+    met = _meetings(index, index, similarity).groupBy(*PLACE).agg(
+        F.min(F.struct(_differing_bits().alias("bits"), "e_doc", "e_line")).alias("e"), (F.min(partner) != F.max(partner)).alias("more")
     )
-    settled = stored(verified(met, docs, similarity), "settled-lines")
+    met = stored(met.select(*PLACE, "e.e_doc", "e.e_line", "more"), "likest-lines")
+    settled = stored(_verified(met, docs, similarity), "settled-lines")
 
     dealt_out = sets.where(F.exists("rare", lambda w: _n_blocks(w) > 1)).select(*PLACE)
     left = met.where("more").select(*PLACE).union(dealt_out).distinct().join(settled, PLACE, "left_anti")
-    asking = stored(_index(sets.join(left, PLACE, "left_semi")), "open-lines")
+    asking = stored(_index(sets.join(stored(left, "open-lines"), PLACE, "left_semi")), "open-index")
     answering = _index(sets).join(stored(asking.select("word").distinct(), "open-words"), "word", "left_semi")
-    blocks = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block")
-    index = asking.select("*", blocks, yes.alias("asks"), no.alias("answers")).unionByName(
-        answering.select("*", own_block, no.alias("asks"), yes.alias("answers"))
-    )
-    others = stored(meetings(index, similarity, likest=False).select(*PLACE, "e_doc", "e_line").distinct(), "other-lines")
-    return same.union(settled).union(verified(others, docs, similarity)).distinct()
+    every_block = F.explode(F.sequence(F.lit(0), _n_blocks(F.col("word")) - 1)).alias("block")
+    others = _meetings(asking.select("*", every_block), answering.select("*", own_block), similarity)
+    others = stored(others.select(*PLACE, "e_doc", "e_line").distinct(), "other-lines")
+    return same.union(settled).union(_verified(others, docs, similarity)).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
