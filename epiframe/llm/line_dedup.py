@@ -26,7 +26,7 @@ COUNTERS = 1 << 20
 RARITY_STEP = 1 << 56
 BITMAPS = ("b0", "b1")
 #: Lines with one rare word that meet each other at first; more are dealt out to blocks of about this size.
-BLOCK = 1024
+BLOCK = 256
 #: Slots of the filter that picks lines to compare: one byte each, whatever the size of the corpus.
 PICK_SLOTS = 1 << 22
 PLACE = ["doc_id", "line_no"]
@@ -91,19 +91,12 @@ def _may_match(similarity: float) -> Column:
 
 
 def line_sets(docs: DataFrame, similarity: float) -> DataFrame:
-    """Every line with a word: ``size`` and ``set_key`` of its set of words, bitmaps of it, and its ``rare`` words.
-
-    ``rare`` holds the words of the prefix that the corpus has more than once; ``skipped`` are before them.
-    """
+    """Every line's ``size`` and ``set_key`` of its set of words, bitmaps of it, and the ``rare`` words of its prefix."""
     lines = _lines(docs).select(*PLACE, _ranked(_distinct_words(), _rarity(docs)).alias("words"))
     n = F.size("words")
-    prefix = F.slice("words", 1, n - F.ceil(n * F.lit(similarity) - F.lit(1e-9)).cast("int") + 1)
+    rare = F.slice("words", 1, n - F.ceil(n * F.lit(similarity) - F.lit(1e-9)).cast("int") + 1)
     bitmaps = [_bitmap(F.col("words"), k).alias(b) for k, b in enumerate(BITMAPS)]
-    sets = lines.select(*PLACE, n.alias("size"), F.xxhash64("words").alias("set_key"), *bitmaps, prefix.alias("prefix"))
-    rare = F.filter("prefix", lambda w: w >= RARITY_STEP)
-    return sets.where("size > 0").select(
-        *PLACE, "size", "set_key", *BITMAPS, (F.size("prefix") - F.size(rare)).alias("skipped"), rare.alias("rare")
-    )
+    return lines.select(*PLACE, n.alias("size"), F.xxhash64("words").alias("set_key"), *bitmaps, rare.alias("rare"))
 
 
 def _n_blocks(word: Column) -> Column:
@@ -112,9 +105,8 @@ def _n_blocks(word: Column) -> Column:
 
 
 def _index(sets: DataFrame) -> DataFrame:
-    """One row for every rare word of a line."""
-    rows = sets.select(*PLACE, "size", *BITMAPS, "skipped", F.posexplode("rare").alias("at", "word"))
-    return rows.select("word", *PLACE, "size", *BITMAPS, (F.col("at") + F.col("skipped")).alias("at"))
+    """One row for every rare word of a line that the corpus has more than once."""
+    return sets.select(*PLACE, "size", *BITMAPS, F.posexplode("rare").alias("at", "word")).where(F.col("word") >= RARITY_STEP)
 
 
 def _meetings(asking: DataFrame, answering: DataFrame, similarity: float) -> DataFrame:
@@ -157,10 +149,11 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     distinct words.  Short lines count like long ones; lines without a word
     are never repeated.  Words are compared by their 64-bit hash, those of equal lines by 56 bits.
     """
-    lines = stored(line_sets(docs, similarity), "line-sets")
+    # Filtered once stored: below the projection, the filter would hash every line a second time.
+    lines = stored(line_sets(docs, similarity), "line-sets").where("size > 0")
     place = F.struct(*PLACE)
     sets = lines.groupBy("set_key", "size").agg(
-        F.min(F.struct(*PLACE, *BITMAPS, "skipped", "rare")).alias("first"), F.count("*").alias("n_rows")
+        F.min(F.struct(*PLACE, *BITMAPS, "rare")).alias("first"), F.count("*").alias("n_rows")
     )
     sets = stored(sets.select("set_key", "size", "n_rows", "first.*"), "distinct-lines")
     copied = sets.where("n_rows > 1").select(F.xxhash64("set_key", "size").alias("same"), place.alias("first"), "n_rows")

@@ -1,5 +1,8 @@
 import random
 
+import pytest
+
+from epiframe.llm import line_dedup
 from epiframe.llm.line_dedup import drop_repeated_lines
 
 
@@ -23,7 +26,9 @@ def plain(rows, similarity=0.8):
     return out
 
 
-def test_lines_match_brute_force(documents, odd_texts):
+@pytest.mark.parametrize("block", [line_dedup.BLOCK, 4])
+def test_lines_match_brute_force(documents, odd_texts, monkeypatch, block):
+    monkeypatch.setattr(line_dedup, "BLOCK", block)
     rng = random.Random(8)
     vocabulary = [f"v{k}" for k in range(400)]
     base = [rng.choices(vocabulary, k=rng.randrange(5, 40)) for _ in range(60)]
