@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.functions.dates import parse_day
+from epiframe.operators import combinations
 from epiframe.operators import profile as ops
 from epiframe.operators.age_summaries import age_quartiles, daily_age_summaries, months_and_whole
 from epiframe.plans.cohort import load_cohort, positive_latest
@@ -92,3 +93,8 @@ def age_quartiles_by_period(spark: SparkSession, data_dir: str, ranges: DataFram
     summaries.write.parquet(path)
     summaries = spark.read.schema(summaries.schema).parquet(path)
     return age_quartiles(summaries, months_and_whole(summaries) if ranges is None else ranges)
+
+
+def condition_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conditions that positive cases have together, and how often such cases are hospitalised."""
+    return combinations.condition_combinations(load_cohort(spark, data_dir))
