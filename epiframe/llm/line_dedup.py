@@ -28,7 +28,7 @@ BITMAPS = ("b0", "b1")
 #: Lines with one rare word that meet each other at first; more are dealt out to blocks of about this size.
 BLOCK = 256
 #: Slots of the filter that picks lines to compare: one byte each, whatever the size of the corpus.
-PICK_SLOTS = 1 << 22
+PICK_SLOTS = 1 << 20
 PLACE = ["doc_id", "line_no"]
 
 
