@@ -30,3 +30,11 @@ def test_rows_meet_before_they_are_sorted(spark, tmp_path, step):
     spark.createDataFrame([], CASE_SCHEMA).write.parquet(f"{tmp_path}/cases")
     reading = below_first_shuffle(STEPS[step](spark.read.schema(CASE_SCHEMA).parquet(f"{tmp_path}/cases")))
     assert "Sort" not in reading and "WindowGroupLimit" not in reading
+
+
+def test_only_columns_that_are_read_move(spark, tmp_path):
+    spark.createDataFrame([], CASE_SCHEMA).write.parquet(f"{tmp_path}/cases")
+    ids = cohort(spark.read.schema(CASE_SCHEMA).parquet(f"{tmp_path}/cases")).select("case_id")
+    plan = ids._jdf.queryExecution().executedPlan().toString()
+    above = plan.rsplit("Exchange hashpartitioning", 1)[0]
+    assert "diabetes" not in above and "test_result" not in above
