@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,3 +83,29 @@ def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which 64-bit keys a key filter lets through."""
     slots = keys.astype(np.int64, copy=False) & np.int64(FILTER_SLOTS - 1)
     return (bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
+
+
+#: Slots of the filters that ``among`` makes: about a megabyte, whatever the number of keys.
+PICK_SLOTS = 1 << 23
+
+
+def byte_at(table: Column, at: Column) -> Column:
+    """The byte (below 128) at a place of a binary column."""
+    return F.ascii(F.substring(table, at.cast("int") + 1, F.lit(1)).cast("string"))
+
+
+def among(keys: DataFrame, key: str) -> Callable[[Column], Column]:
+    """A test on columns that all 64-bit keys of ``keys`` pass, and few others; the more keys, the more pass.
+
+    The filter is a subquery of the plan and not a literal, which each description of the plan would spell out.
+    """
+    folded = np.bitwise_or.reduce(key_filter(keys, key).reshape(-1, PICK_SLOTS // 8))
+    slots = np.append(np.unpackbits(folded, bitorder="little"), np.zeros(-PICK_SLOTS % 7, np.uint8))
+    filled = np.packbits(slots.reshape(-1, 7), axis=1, bitorder="little").tobytes()
+    table = keys.sparkSession.createDataFrame([(filled,)], "filled binary").scalar()
+
+    def test(value: Column) -> Column:
+        slot = value.bitwiseAND(F.lit(PICK_SLOTS - 1))
+        return F.call_function("shiftright", byte_at(table, F.floor(slot / 7)), (slot % 7).cast("int")).bitwiseAND(F.lit(1)) == 1
+
+    return test

@@ -4,7 +4,7 @@ An exact set-similarity join of word sets.  Lines with equal sets meet by
 hash.  The others are compared through their rarest words: two sets whose
 Jaccard similarity reaches the threshold share a word among the first few in
 order of rarity (prefix filter), differ little in size (length filter) and have
-enough words left after the shared one (positional filter).  A small bitmap of
+enough words left from the shared one on (positional filter).  A small bitmap of
 each set bounds their difference before the words themselves are compared.
 
 Lines that share a rare word first name only their likest earlier line.  What that
@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiframe.llm.common import WORD_GAP, attach, key_filter, stored
+from epiframe.llm.common import WORD_GAP, among, attach, byte_at, stored
 
 #: Counters of the word-frequency table; its size is the same for any corpus.
 COUNTERS = 1 << 20
@@ -27,45 +27,44 @@ RARITY_STEP = 1 << 56
 BITMAPS = ("b0", "b1")
 #: Lines with one rare word that meet each other at first; more are dealt out to blocks of about this size.
 BLOCK = 256
-#: Slots of the filter that picks lines to compare: one byte each, whatever the size of the corpus.
-PICK_SLOTS = 1 << 20
 PLACE = ["doc_id", "line_no"]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
+    """Every line that has a word, without white space at its ends."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
+    return lines.select(*PLACE, F.btrim("line", F.lit(" \t\n\x0b\f\r")).alias("line")).where("line != ''")
 
 
 def _distinct_words() -> Column:
     """Hashes of a line's distinct words; telling numbers apart is far cheaper than strings."""
-    hashes = F.array_distinct(F.transform(F.split("line", WORD_GAP, -1), lambda w: F.xxhash64(w)))
-    return F.array_remove(hashes, F.xxhash64(F.lit("")))
+    return F.array_distinct(F.transform(F.split("line", WORD_GAP, -1), lambda w: F.xxhash64(w)))
 
 
-def _rarity(docs: DataFrame) -> Column:
+def _rarity(docs: DataFrame) -> bytes:
     """One byte for each of ``COUNTERS`` word counts, three steps to a doubling.
 
     A word reads the byte its hash names, so its count is never taken for lower
     than it is; 0 means that the corpus has the word once.
     """
-    words = docs.select(F.explode_outer(F.split("text", WORD_GAP, -1)).alias("word"))
-    counter = F.pmod(F.xxhash64("word"), F.lit(COUNTERS)).alias("id")
-    counts = words.select(counter).groupBy("id").agg(F.count("*").alias("n"))
-    step = F.least(F.lit(127), F.floor(3 * F.log2(F.coalesce("n", F.lit(1)))).cast("int"))
-    steps = docs.sparkSession.range(COUNTERS).join(counts, "id", "left").select("id", F.lpad(F.hex(step), 2, "0").alias("hex"))
-    ordered = F.sort_array(F.collect_list(F.struct("id", "hex")))
-    return F.lit(bytes(steps.select(F.unhex(F.array_join(F.transform(ordered, lambda x: x["hex"]), "")).alias("b")).first()["b"]))
+    words = docs.select(F.explode(F.split("text", WORD_GAP, -1)).alias("word"))
+    counts = words.groupBy(F.xxhash64("word").bitwiseAND(F.lit(COUNTERS - 1)).cast("int").alias("id")).count()
+    step = F.least(F.lit(127), F.floor(3 * F.log2("count"))).cast("byte").alias("step")
+    found = counts.where("count > 1").select("id", step).toArrow()
+    steps = np.zeros(COUNTERS, np.uint8)
+    steps[found["id"].to_numpy()] = found["step"].to_numpy()
+    return steps.tobytes()
 
 
-def _ranked(words: Column, rarity: Column) -> Column:
+def _ranked(words: Column, rarity: bytes) -> Column:
     """Hashed words as numbers in order of rarity."""
-    step = lambda w: F.ascii(F.substring(rarity, F.pmod(w, F.lit(COUNTERS)).cast("int") + 1, F.lit(1)).cast("string"))
-    return F.sort_array(F.transform(words, lambda w: step(w) * F.lit(RARITY_STEP) + w.bitwiseAND(F.lit(RARITY_STEP - 1))))
+    step = lambda w: F.shiftleft(byte_at(F.lit(rarity), w.bitwiseAND(F.lit(COUNTERS - 1))).cast("long"), 56)
+    return F.sort_array(F.transform(words, lambda w: step(w).bitwiseOR(w.bitwiseAND(F.lit(RARITY_STEP - 1)))))
 
 
 def _bitmap(words: Column, part: int) -> Column:
     """64 bits, one turned over for every word of one half of all words; sets differ in at least as many words as bits."""
-    mine = lambda w: F.shiftrightunsigned(w, 6).bitwiseAND(F.lit(1).cast("long")).bitwiseXOR(F.lit(part).cast("long"))
+    mine = lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(1).cast("long")).bitwiseXOR(F.lit(part).cast("long"))
     bit = lambda w: F.call_function("shiftleft", mine(w), w.bitwiseAND(F.lit(63).cast("long")).cast("int"))
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
 
@@ -83,15 +82,12 @@ def _differing_bits() -> Column:
 def _may_match(similarity: float) -> Column:
     """Length, positional and bitmap filters between a line and an earlier one that share a rare word."""
     need = _least_shared(F.col("size"), F.col("e_size"), similarity)
-    return (
-        (F.least("size", "e_size") >= F.greatest("size", "e_size") * F.lit(similarity) - F.lit(1e-9))
-        & (1 + F.least(F.col("size") - F.col("at"), F.col("e_size") - F.col("e_at")) - 1 >= need)
-        & (_differing_bits() <= F.col("size") + F.col("e_size") - 2 * need)
-    )
+    # ``left``: a set's words from the shared one on.
+    return (F.least("left", "e_left") >= need) & (_differing_bits() <= F.col("size") + F.col("e_size") - 2 * need)
 
 
 def line_sets(docs: DataFrame, similarity: float) -> DataFrame:
-    """Every line's ``size`` and ``set_key`` of its set of words, bitmaps of it, and the ``rare`` words of its prefix."""
+    """``size`` and ``set_key`` of the set of words of every line that has one, bitmaps of it, and the ``rare`` words of its prefix."""
     lines = _lines(docs).select(*PLACE, _ranked(_distinct_words(), _rarity(docs)).alias("words"))
     n = F.size("words")
     rare = F.slice("words", 1, n - F.ceil(n * F.lit(similarity) - F.lit(1e-9)).cast("int") + 1)
@@ -106,22 +102,23 @@ def _n_blocks(word: Column) -> Column:
 
 def _index(sets: DataFrame) -> DataFrame:
     """One row for every rare word of a line that the corpus has more than once."""
-    return sets.select(*PLACE, "size", *BITMAPS, F.posexplode("rare").alias("at", "word")).where(F.col("word") >= RARITY_STEP)
+    words = sets.select(*PLACE, "size", *BITMAPS, F.posexplode("rare").alias("at", "word")).where(F.col("word") >= RARITY_STEP)
+    return words.withColumn("left", F.col("size") - F.col("at")).drop("at")
+
+
+def _in_block(index: DataFrame, block: Column) -> DataFrame:
+    """Index rows by ``meet``, a short hash of word and block: lines that meet by chance cost a comparison, never a result."""
+    return index.withColumn("block", block).withColumn("meet", F.hash("word", "block")).drop("word", "block")
 
 
 def _meetings(asking: DataFrame, answering: DataFrame, similarity: float) -> DataFrame:
     """Pairs of a line and an earlier one (``e_doc``, ``e_line``) in the same block of a rare word that may be alike."""
     names = {"doc_id": "e_doc", "line_no": "e_line"}
     # Shuffled before it is renamed, so that a table that meets itself is shuffled once.
-    asking, answering = (x.repartition("word", "block") for x in (asking, answering))
+    asking, answering = (x.repartition("meet") for x in (asking, answering))
     earlier = answering.select(*[F.col(c).alias(names.get(c, f"e_{c}")) for c in answering.columns])
     is_later = (F.col("e_doc") < F.col("doc_id")) | ((F.col("e_doc") == F.col("doc_id")) & (F.col("e_line") < F.col("line_no")))
-    met = (F.col("word") == F.col("e_word")) & (F.col("block") == F.col("e_block"))
-    return asking.join(earlier.hint("merge"), met & is_later & _may_match(similarity))
-
-
-def _slot(doc_id: Column, line_no: Column) -> Column:
-    return F.pmod(F.xxhash64(doc_id, line_no), F.lit(PICK_SLOTS))
+    return asking.join(earlier.hint("merge"), (F.col("meet") == F.col("e_meet")) & is_later & _may_match(similarity))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
@@ -129,10 +126,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame
 
     Their words are taken from the texts again.  A filter of fixed size keeps most other lines from being moved.
     """
-    places = F.explode(F.array(_slot(F.col("doc_id"), F.col("line_no")), _slot(F.col("e_doc"), F.col("e_line")))).alias("slot")
-    wanted = np.unpackbits(key_filter(pairs.select(places), "slot")[: PICK_SLOTS // 8], bitorder="little").tobytes()
-    mine = F.substring(F.lit(wanted), _slot(F.col("doc_id"), F.col("line_no")).cast("int") + 1, F.lit(1)) == F.lit(b"\x01")
-    picked = stored(_lines(docs).where(mine).select(*PLACE, _distinct_words().alias("words")), "paired-lines")
+    places = F.explode(F.array(F.xxhash64(*PLACE), F.xxhash64("e_doc", "e_line"))).alias("place")
+    wanted = among(pairs.select(places), "place")
+    picked = stored(_lines(docs).where(wanted(F.xxhash64(*PLACE))).select(*PLACE, _distinct_words().alias("words")), "paired-lines")
     own = picked.withColumnRenamed("words", "own")
     other = picked.select(F.col("doc_id").alias("e_doc"), F.col("line_no").alias("e_line"), F.col("words").alias("other"))
     both = pairs.join(own, PLACE).join(other, ["e_doc", "e_line"])
@@ -149,8 +145,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     distinct words.  Short lines count like long ones; lines without a word
     are never repeated.  Words are compared by their 64-bit hash, those of equal lines by 56 bits.
     """
-    # Filtered once stored: below the projection, the filter would hash every line a second time.
-    lines = stored(line_sets(docs, similarity), "line-sets").where("size > 0")
+    lines = stored(line_sets(docs, similarity), "line-sets")
     place = F.struct(*PLACE)
     sets = lines.groupBy("set_key", "size").agg(
         F.min(F.struct(*PLACE, *BITMAPS, "rare")).alias("first"), F.count("*").alias("n_rows")
@@ -162,8 +157,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
     # A smaller set reaches the similarity with its equals only: one word more or less is already too much.
     sets = sets.where(F.col("size") >= (F.col("size") + 1) * F.lit(similarity) - F.lit(1e-9))
-    own_block = F.pmod(F.xxhash64(*PLACE), _n_blocks(F.col("word"))).cast("int").alias("block")
-    index = _index(sets).select("*", own_block)
+    own_block = F.pmod(F.xxhash64(*PLACE), _n_blocks(F.col("word"))).cast("int")
+    index = _in_block(_index(sets), own_block)
     partner = F.struct("e_doc", "e_line")
     met = _meetings(index, index, similarity).groupBy(*PLACE).agg(
         F.min(F.struct(_differing_bits().alias("bits"), "e_doc", "e_line")).alias("e"), (F.min(partner) != F.max(partner)).alias("more")
@@ -174,9 +169,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     dealt_out = sets.where(F.exists("rare", lambda w: _n_blocks(w) > 1)).select(*PLACE)
     left = met.where("more").select(*PLACE).union(dealt_out).distinct().join(settled, PLACE, "left_anti")
     asking = stored(_index(sets.join(stored(left, "open-lines"), PLACE, "left_semi")), "open-index")
-    answering = _index(sets).join(stored(asking.select("word").distinct(), "open-words"), "word", "left_semi")
-    every_block = F.explode(F.sequence(F.lit(0), _n_blocks(F.col("word")) - 1)).alias("block")
-    others = _meetings(asking.select("*", every_block), answering.select("*", own_block), similarity)
+    open_words = among(asking.select("word"), "word")
+    answering = _in_block(_index(sets).where(open_words(F.col("word"))), own_block)
+    every_block = F.explode(F.sequence(F.lit(0), _n_blocks(F.col("word")) - 1))
+    others = _meetings(_in_block(asking, every_block), answering, similarity)
     others = stored(others.select(*PLACE, "e_doc", "e_line").distinct(), "other-lines")
     return same.union(settled).union(_verified(others, docs, similarity)).distinct()
 
@@ -189,12 +185,16 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     same lines; extra columns pass through.
     """
     gone = repeated_lines(docs, similarity).groupBy(F.col("doc_id").alias("_doc"))
-    gone = gone.agg(F.collect_set("line_no").alias("_gone"))
+    gone = stored(gone.agg(F.collect_set("line_no").alias("_gone")), "lines-to-drop")
     docs = docs.drop("clean_text", "n_removed")
-    joined = docs.join(gone, docs["doc_id"] == gone["_doc"], "left")
+    # Only texts that lose lines have to move.
+    loses = among(gone.select(F.xxhash64("_doc").alias("key")), "key")(F.xxhash64("doc_id"))
+    changed = docs.where(loses)
+    joined = changed.join(gone, changed["doc_id"] == gone["_doc"], "left")
     kept = F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains("_gone", i))
-    return joined.select(
-        *[docs[f"`{c}`"] for c in docs.columns],
+    changed = joined.select(
+        *[changed[f"`{c}`"] for c in docs.columns],
         F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("clean_text"),
         F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_removed"),
     )
+    return docs.where(~loses).select("*", F.col("text").alias("clean_text"), F.lit(0).cast("long").alias("n_removed")).union(changed)

@@ -1,8 +1,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from epiframe.llm import line_dedup
+from epiframe.llm.common import among
 from epiframe.llm.line_dedup import drop_repeated_lines
 
 
@@ -54,5 +56,21 @@ def test_short_lines_and_text_without_spaces(documents):
     assert got == {10: f"yes\n{paragraph}\n\none two three four", 13: "\nno", 16: ""}
 
 
+def test_filter_passes_every_key_and_few_others(spark):
+    keys = spark.range(2000).select(F.xxhash64("id").alias("key"))
+    passes = among(keys, "key")
+    found = spark.range(20000).where(passes(F.xxhash64("id"))).select("id").collect()
+    assert {r.id for r in found} >= set(range(2000)) and len(found) < 2100
+
+
+def test_texts_that_lose_nothing_do_not_move(documents, spark, tmp_path):
+    documents(["one line", "another text", "one line"]).write.parquet(f"{tmp_path}/documents")
+    out = drop_repeated_lines(spark.read.parquet(f"{tmp_path}/documents"))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    unchanged = plan.split("Union", 1)[1].split("FileScan", 1)[0]
+    assert "Exchange" not in unchanged and "Join" not in unchanged
+    assert sorted(r.clean_text for r in out.collect()) == ["", "another text", "one line"]
+
+
 def test_empty_table(documents):
     assert drop_repeated_lines(documents(["x"]).limit(0)).collect() == []
