@@ -1,7 +1,8 @@
 """Main text of web pages, with boilerplate found by repetition within a host.
 
 Markup tells most of it: scripts, menus, forms and the like never count, and a
-page that names its article is taken at its word.  For pages that don't, the
+page that names its article is taken at its word, but for notices: whole blocks
+that the host repeats in articles with nothing else in common.  For other pages, the
 token streams of a host's pages are laid end to end and their suffixes grouped
 by their first tokens, which is a suffix array read to a fixed depth: a token is
 inside a long substring repeated on another page exactly if a suffix of that
@@ -17,13 +18,15 @@ from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiframe.llm.common import attach, stored
+from epiframe.llm.common import among, attach, stored
 
 #: Tokens that a repeated substring has at least.
 DEPTH = 8
+#: Different articles of a host that must hold a block before it counts as a notice.
+ARTICLES = 5
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -142,6 +145,39 @@ def uncovered(blocks: list[str], starts: list[int], depth: int) -> list[str]:
     return [b for b in out if b]
 
 
+def long_blocks(blocks: list[str], depth: int) -> list[tuple[int, int, int]]:
+    """Place and key of each block of at least ``depth`` tokens, with a key of the rest of its article.
+
+    The key of the rest is its least suffix key, which near copies of an article mostly share.
+    """
+    least = {k: min(keys) for k, b in enumerate(blocks) if (keys := suffix_keys(b.split(" "), depth))}
+    first = sorted(least, key=least.get)[:2]
+    tokens = {k: blocks[k].split(" ") for k in least}
+    return [(k, suffix_keys(tokens[k], len(tokens[k]))[0], least[first[first[0] == k]]) for k in least] if len(first) == 2 else []
+
+
+def without_notices(named: DataFrame, host: Column) -> DataFrame:
+    """Pages that name their article, less the blocks that are notices of their host.
+
+    A block that stands mostly in copies of one article is part of it, however many there are.
+    """
+    named = named.withColumn("row", F.xxhash64("page_id", "url", "blocks"))
+    places = named.select("row", host.alias("host"), F.explode("long_blocks").alias("b")).select(
+        "row", F.xxhash64("host", "b.block").alias("key"), "b.at", "b.rest"
+    )
+    articles = places.groupBy("key", "rest").agg(F.count("*").alias("n")).groupBy("key").agg(
+        F.count("*").alias("articles"), F.max("n").alias("most"), F.sum("n").alias("n_rows")
+    )
+    notices = articles.where((F.col("articles") >= ARTICLES) & (2 * F.col("most") <= F.col("n_rows")))
+    notices = stored(notices.select("key", "n_rows", F.lit(True).alias("notice")), "notices")
+    found = attach(places, notices, "key", "row").where("notice").groupBy("row").agg(F.collect_set("at").alias("gone"))
+    found = stored(found, "pages-with-notices")
+    has_notice = among(found, "row")(F.col("row"))
+    kept = F.filter("blocks", lambda b, k: ~F.coalesce(F.array_contains("gone", k), F.lit(False)))
+    changed = named.where(has_notice).join(found, "row", "left").select("page_id", "url", kept.alias("blocks"))
+    return named.where(~has_notice).select("page_id", "url", "blocks").union(changed)
+
+
 def main_text(pages: DataFrame, depth: int = DEPTH) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every page, blocks joined by an empty line.
 
@@ -157,10 +193,12 @@ def main_text(pages: DataFrame, depth: int = DEPTH) -> DataFrame:
                 text, other, named = page_blocks(page or "")
                 longest = max(text, key=len, default="")
                 stream = " ".join(other if named else text).split(" ")
-                rows.append((page_id, url, named, text, suffix_keys(stream, depth), xxhash.xxh32_intdigest(longest.encode("utf-8", "surrogatepass"))))
-            yield pd.DataFrame(rows, columns=["page_id", "url", "named", "blocks", "suffixes", "longest"])
+                rows.append((page_id, url, named, text, suffix_keys(stream, depth), xxhash.xxh32_intdigest(longest.encode("utf-8", "surrogatepass")),
+                             [dict(zip(("at", "block", "rest"), b)) for b in long_blocks(text, depth)] if named else []))
+            yield pd.DataFrame(rows, columns=["page_id", "url", "named", "blocks", "suffixes", "longest", "long_blocks"])
 
     columns = "page_id long, url string, named boolean, blocks array<string>, suffixes array<long>, longest long"
+    columns += ", long_blocks array<struct<at int, block long, rest long>>"
     parsed = stored(pages.select("page_id", "url", "html").mapInPandas(parse, columns), "page-blocks")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     suffixes = parsed.select("page_id", "url", "named", "longest", F.posexplode("suffixes").alias("at", "suffix"))
@@ -180,5 +218,5 @@ def main_text(pages: DataFrame, depth: int = DEPTH) -> DataFrame:
         return list(blocks) if starts is None else uncovered(list(blocks), list(starts), depth)
 
     cleaned = unnamed.join(covered, "row", "left").select("page_id", "url", without("blocks", "starts").alias("blocks"))
-    every = parsed.where("named").select("page_id", "url", "blocks").union(cleaned)
+    every = without_notices(parsed.where("named"), host).union(cleaned)
     return every.select("page_id", "url", F.array_join("blocks", "\n\n").alias("text"))

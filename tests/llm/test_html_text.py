@@ -52,6 +52,19 @@ def test_repeated_passages_go_from_pages_without_landmarks(spark):
     assert got[3] == f"{shared}\n\n{own[2]}\n\n{shared} 2"
 
 
+def test_notices_go_from_named_articles_and_copied_passages_stay(spark):
+    notice = "this notice stands in every single article of the whole site"
+    words = lambda name, n: " ".join(f"{name}x{j}" for j in range(n))
+    page = lambda *blocks: "<article>" + "".join(f"<p>{b}</p>" for b in blocks) + "</article>"
+    own = [[words(f"a{k}", 40), words(f"b{k}", 12)] for k in range(6)]
+    # Near copies of one article: each has another word at its end.
+    copies = [[words("c", 60) + f" end{k}", words("d", 12)] for k in range(20)]
+    rows = [("http://h/a", page(a, notice, b)) for a, b in own] + [("http://h/c", page(*blocks)) for blocks in copies]
+    assert texts(spark, [*rows, ("http://other/", page(own[0][0], notice))]) == [
+        *["\n\n".join(blocks) for blocks in [*own, *copies]], f"{own[0][0]}\n\n{notice}",
+    ]
+
+
 @pytest.mark.parametrize("depth", [1, 3, 5])
 def test_suffix_cover_equals_search_for_repeated_substrings(depth):
     a, b = "x a b c d y a b z".split(), "q a b c d a b".split()
