@@ -26,7 +26,7 @@ COUNTERS = 1 << 20
 RARITY_STEP = 1 << 56
 BITMAPS = ("b0", "b1")
 #: Lines with one rare word that meet each other at first; more are dealt out to blocks of about this size.
-BLOCK = 256
+BLOCK = 4096
 PLACE = ["doc_id", "line_no"]
 
 
@@ -166,9 +166,12 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     met = stored(met.select(*PLACE, "e.e_doc", "e.e_line", "more"), "likest-lines")
     settled = stored(_verified(met, docs, similarity), "settled-lines")
 
-    dealt_out = sets.where(F.exists("rare", lambda w: _n_blocks(w) > 1)).select(*PLACE)
-    left = met.where("more").select(*PLACE).union(dealt_out).distinct().join(settled, PLACE, "left_anti")
-    asking = stored(_index(sets.join(stored(left, "open-lines"), PLACE, "left_semi")), "open-index")
+    # A line that met one partner at most has met all lines of its words with a single block.
+    dealt_out = sets.where(F.exists("rare", lambda w: _n_blocks(w) > 1)).select(*PLACE, F.lit(False).alias("more"))
+    left = met.where("more").select(*PLACE, "more").union(dealt_out).groupBy(*PLACE).agg(F.max("more").alias("more"))
+    left = sets.join(stored(left.join(settled, PLACE, "left_anti"), "open-lines"), PLACE)
+    unasked = F.transform("rare", lambda w: F.when(F.col("more") | (_n_blocks(w) > 1), w))
+    asking = stored(_index(left.withColumn("rare", unasked)), "open-index")
     open_words = among(asking.select("word"), "word")
     answering = _in_block(_index(sets).where(open_words(F.col("word"))), own_block)
     every_block = F.explode(F.sequence(F.lit(0), _n_blocks(F.col("word")) - 1))

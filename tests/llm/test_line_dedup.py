@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiframe.llm import line_dedup
-from epiframe.llm.common import among
+from epiframe.llm.common import among, stored
 from epiframe.llm.line_dedup import drop_repeated_lines
 
 
@@ -49,6 +49,22 @@ def test_lines_match_brute_force(documents, odd_texts, monkeypatch, block):
     assert got == want
 
 
+def test_second_search_asks_only_about_words_in_several_blocks(documents, monkeypatch):
+    sizes = {}
+
+    def counted(df, job):
+        sizes[job] = stored(df, job).count()
+        return stored(df, job)
+
+    monkeypatch.setattr(line_dedup, "BLOCK", 4)
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    common = [" ".join(f"{side}{k}" for k in range(8)) for side in "ab"]
+    # Each line shares a rare word with both neighbours, which are otherwise different, and eight words with every other line.
+    texts = [f"rare{i} rare{(i + 1) % 24} {common[i % 2]}" for i in range(24)]
+    assert {r.n_removed for r in drop_repeated_lines(documents(texts)).collect()} == {0}
+    assert sizes["open-index"] == 24
+
+
 def test_short_lines_and_text_without_spaces(documents):
     paragraph = "同じ段落が何度も現れる。" * 20
     docs = documents([f"yes\n{paragraph}\n\none two three four", f"{paragraph}\n\nno\nyes", "four three two one zero"])
